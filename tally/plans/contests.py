@@ -23,6 +23,8 @@ keyed by contest (see ``tally.operators.versions``).
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -201,12 +203,30 @@ def raw_contests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "contest_results")
 
 
+# Clean contests already written for a base folder, read instead of being
+# recomputed from the raw lines while a ``reuse_clean`` scope is open.
+_WRITTEN_CLEAN: dict[str, DataFrame] = {}
+
+
+@contextmanager
+def reuse_clean(base_dir: str, clean: DataFrame):
+    """Within the scope, jobs over ``base_dir`` read ``clean`` (a written clean
+    contests table) instead of cleaning the raw lines again."""
+    _WRITTEN_CLEAN[base_dir] = clean
+    try:
+        yield
+    finally:
+        _WRITTEN_CLEAN.pop(base_dir, None)
+
+
 def load_clean(spark: SparkSession, base_dir: str, party: bool = True, position: bool = True) -> DataFrame:
     """Clean contests computed from ``base_dir`` (lazy, nothing written).
 
     ``party``/``position`` add party_simple and lat/lon; jobs that do not need
     them skip the lookup joins.
     """
+    if base_dir in _WRITTEN_CLEAN:
+        return _WRITTEN_CLEAN[base_dir]
     c = held(counted_contests(raw_contests(spark, base_dir)))
     if party:
         c = add_party_simple(c, read_table(spark, base_dir, "parties"))
@@ -220,7 +240,14 @@ def load_clean(spark: SparkSession, base_dir: str, party: bool = True, position:
 # ---------------------------------------------------------------------------
 
 
-def write_clean_tables(raw: DataFrame, divisions: DataFrame, parties: DataFrame, out_dir: str) -> dict[str, str]:
+def write_clean_tables(
+    raw: DataFrame,
+    divisions: DataFrame,
+    parties: DataFrame,
+    out_dir: str,
+    clean_name: str = "clean_contests",
+    rejects_name: str | None = "contest_rejects",
+) -> dict[str, str]:
     """Write the clean contests table and the reject (quarantine) table.
 
     The annotated lines are kept on executors' disks between the two writes
@@ -231,9 +258,11 @@ def write_clean_tables(raw: DataFrame, divisions: DataFrame, parties: DataFrame,
     try:
         clean = typed(latest_only(versions))
         clean = add_position(add_party_simple(held(clean), parties), divisions).select(*CLEAN_COLUMNS)
-        paths = {"clean_contests": f"{out_dir}/clean_contests", "contest_rejects": f"{out_dir}/contest_rejects"}
+        paths = {"clean_contests": f"{out_dir}/{clean_name}"}
         clean.write.mode("overwrite").parquet(paths["clean_contests"])
-        rejects_from(versions).write.mode("overwrite").parquet(paths["contest_rejects"])
+        if rejects_name:
+            paths["contest_rejects"] = f"{out_dir}/{rejects_name}"
+            rejects_from(versions).write.mode("overwrite").parquet(paths["contest_rejects"])
     finally:
         versions.unpersist()
     return paths
