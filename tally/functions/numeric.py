@@ -35,7 +35,7 @@ def parse_number(c: Column | str) -> Column:
     Thousands commas and outer Unicode white space are removed; what is left
     must be a plain decimal, otherwise the value is null.
     """
-    t = strip_ws(F.regexp_replace(_col(c), ",", ""))
+    t = strip_ws(F.replace(_col(c), F.lit(","), F.lit("")))
     return finite_or_null(F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")))
 
 
