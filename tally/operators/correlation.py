@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.numeric import finite_or_null
 from tally.functions.stats import t_pvalue
-from tally.operators.dimension import small_side
+from tally.operators.dimension import measured_side
 
 
 def _r(x: Column) -> Column:
@@ -88,7 +88,7 @@ def average_ranks(long_df: DataFrame, group: list[str], value: str, rank_name: s
     totals = local.groupBy("_pid", *group).agg(F.sum("_c").alias("_t"))
     wo = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(wo), F.lit(0))).select("_pid", *group, "_off")
-    ranked = local.join(small_side(offsets), ["_pid"] + group, "inner")
+    ranked = local.join(measured_side(offsets), ["_pid"] + group, "inner")
     return ranked.select(
         *group,
         value,
@@ -103,7 +103,11 @@ def spearman_matrix_long(df: DataFrame, group: list[str], key: list[str], featur
     average rank within the group and the Pearson matrix of the ranks is
     returned (same shape and null rules as :func:`corr_matrix_long`).
     """
-    complete = df.filter(all_present(features)).select(*group, *key, *features)
+    # The complete rows feed both the rank computation and the join back to
+    # the rows, so they are checkpointed once (to the shared checkpoint
+    # folder): the upstream plan runs once, and a lost executor recomputes
+    # from the checkpoint, not from the raw input.
+    complete = df.filter(all_present(features)).select(*group, *key, *features).checkpoint(eager=True)
     longv = complete.select(
         *group,
         *key,

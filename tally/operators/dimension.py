@@ -24,6 +24,17 @@ def small_side(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(dim) if has_at_most(dim, max_rows) else dim
 
 
+def measured_side(df: DataFrame) -> DataFrame:
+    """A join side derived from the data itself (per-group statistics).
+
+    No count job is run ahead, which would compute the whole upstream plan
+    once more: adaptive execution measures the side after its shuffle and
+    turns the join into a broadcast join only when the measured size is below
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise the join
+    stays a shuffle join."""
+    return df
+
+
 def lookup(
     fact: DataFrame,
     dim: DataFrame,
@@ -54,6 +65,7 @@ def lookup(
     return out.drop(f"{tag}key", *[f"{tag}{dst}" for dst in values.values()])
 
 
-def semi_filter(fact: DataFrame, keys: DataFrame, on: list[str], max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Keep fact rows whose key occurs in ``keys`` (a left-semi join)."""
-    return fact.join(small_side(keys, max_rows), on, "left_semi")
+def semi_filter(fact: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Keep fact rows whose key occurs in ``keys`` (a left-semi join); the
+    keys side is sized at run time (see :func:`measured_side`)."""
+    return fact.join(measured_side(keys), on, "left_semi")

@@ -24,6 +24,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 from tally.operators.correlation import all_present
 from tally.operators.split import hash_split
 from tally.plans import sqlparts as S
+from tally.session import run_concurrently
 from tally.plans.contests import CONTEST_KEY, load_clean
 
 FEATURES = ["poverty_rate", "literacy_rate", "turnout_pct", "margin", "total_voters"]
@@ -71,7 +72,8 @@ def fit_classifiers(spark: SparkSession, base_dir: str, which: tuple[str, ...] =
         "random_forest": RandomForestClassifier(numTrees=100, maxDepth=5, seed=SEED),
         "decision_tree": DecisionTreeClassifier(maxDepth=5, seed=SEED),
     }
-    models = {name: PipelineModel(stages=[estimators[name].fit(train)]) for name in which}
+    fits = {name: (lambda name=name: PipelineModel(stages=[estimators[name].fit(train)])) for name in which}
+    models = run_concurrently(fits, len(which))
     return FittedClassifiers(train, test, models)
 
 

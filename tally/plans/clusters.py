@@ -24,6 +24,7 @@ from tally.operators.pivot import pivot_counts
 from tally.plans import sqlparts as S
 from tally.plans.contests import CONTEST_KEY, load_clean
 from tally.plans.geography import PARTY_COLUMNS
+from tally.session import run_concurrently
 
 FEATURES = ["poverty_rate", "literacy_rate", "turnout_pct", "male_pct", "female_pct", "margin"]
 Z = [f"z_{f}" for f in FEATURES]
@@ -31,6 +32,9 @@ SEED = 42
 MAX_ROUNDS = 20
 K_RANGE = range(2, 9)
 POLISH_ROUNDS = 100
+# Independent k-means fits submitted at once (each fit is a series of small
+# jobs that leave most of the cluster idle).
+FIT_PARALLELISM = 4
 
 
 def cluster_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,10 +75,9 @@ def kmeans_cost_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Within-cluster sum of squares for k = 2..8 (seed 42, up to 20 rounds)."""
     vec = _vectors(spark, base_dir).cache()
     try:
-        rows = []
-        for k in K_RANGE:
-            model = KMeans(k=k, seed=SEED, maxIter=MAX_ROUNDS, featuresCol="features").fit(vec)
-            rows.append((k, float(model.summary.trainingCost)))
+        fits = {k: (lambda k=k: KMeans(k=k, seed=SEED, maxIter=MAX_ROUNDS, featuresCol="features").fit(vec)) for k in K_RANGE}
+        models = run_concurrently(fits, FIT_PARALLELISM)
+        rows = [(k, float(models[k].summary.trainingCost)) for k in K_RANGE]
     finally:
         vec.unpersist()
     return spark.createDataFrame(rows, StructType([StructField("k", IntegerType()), StructField("cost", DoubleType())]))

@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tally.plans import geography, margins, matrices, referendum, seats, socio, turnout
 from tally.plans.contests import raw_contests, reuse_clean, write_clean_tables
-from tally.session import new_run_dir
+from tally.session import new_run_dir, run_concurrently
 from tally.sources.tables import read_table
 
 # One result table per figure of the analysis, in the order they are written.
@@ -42,6 +42,8 @@ FIGURES = {
     "poverty_mean_by_party": socio.poverty_mean_by_party,
 }
 
+WRITE_PARALLELISM = 4
+
 CLEAN_CONTESTS_TABLE = "clean_contest_results"
 CLEAN_REFERENDUM_TABLE = "clean_referendum_results"
 
@@ -62,10 +64,12 @@ def run_report(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, in
     clean = spark.read.parquet(written[CLEAN_CONTESTS_TABLE])
     clean_ref = spark.read.parquet(ref_path)
     with reuse_clean(base_dir, clean), referendum.reuse_clean_referendum(base_dir, clean_ref):
-        for name, job in FIGURES.items():
-            path = f"{out_dir}/{name}"
-            job(spark, base_dir).write.mode("overwrite").parquet(path)
-            written[name] = path
+        # The figure tables are independent small jobs over the written clean
+        # tables; a few are written at once so they share the cluster.
+        frames = {name: job(spark, base_dir) for name, job in FIGURES.items()}
+        writes = {name: (lambda df=df, path=f"{out_dir}/{name}": df.write.mode("overwrite").parquet(path)) for name, df in frames.items()}
+        run_concurrently(writes, WRITE_PARALLELISM)
+        written.update({name: f"{out_dir}/{name}" for name in FIGURES})
     # Row counts come from the Parquet footers of the written files.
     return {name: spark.read.parquet(path).count() for name, path in written.items()}
 

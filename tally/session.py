@@ -84,3 +84,20 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def run_concurrently(tasks: dict, parallelism: int = 4) -> dict:
+    """Run independent Spark actions from a few driver threads at once.
+
+    Each task is a function of no arguments that triggers its own Spark jobs
+    (a model fit, a table write). Jobs that each occupy only part of the
+    cluster then share it instead of queueing one after another, the way
+    Spark ML's tuning classes fit candidate models in parallel. Returns the
+    task results by key; the first failure is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if parallelism <= 1 or len(tasks) <= 1:
+        return {k: fn() for k, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        futures = {k: pool.submit(fn) for k, fn in tasks.items()}
+        return {k: f.result() for k, f in futures.items()}
