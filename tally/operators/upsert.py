@@ -71,7 +71,7 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partitio
     """Replace the partitions of ``path`` that ``rows`` covers, via staging."""
     staging = new_run_dir(spark, "staging")
     try:
-        rows.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        balanced(rows, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         staged = spark.read.schema(schema).parquet(staging)
         (
             balanced(staged, partition_col)
