@@ -36,7 +36,15 @@ def parse_number(c: Column | str) -> Column:
     must be a plain decimal, otherwise the value is null.
     """
     t = strip_ws(F.replace(_col(c), F.lit(","), F.lit("")))
-    return finite_or_null(F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")))
+    return finite_or_null(_plain_decimal(t))
+
+
+def _plain_decimal(t: Column) -> Column:
+    """The text as a double when all of it is a plain decimal, else null.
+
+    One pattern match per value: the whole match is extracted (empty when the
+    text does not match) and cast, so a non-number casts to null."""
+    return F.regexp_extract(t, NUMBER_PATTERN, 0).try_cast("double")
 
 
 def parse_percent(c: Column | str, strict: bool = True) -> Column:
@@ -48,7 +56,7 @@ def parse_percent(c: Column | str, strict: bool = True) -> Column:
     """
     s = strip_ws(_col(c))
     s = strip_ws(F.regexp_replace(s, "%$", ""))
-    v = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    v = _plain_decimal(s)
     if not strict:
         return finite_or_null(v)
     return F.when(
