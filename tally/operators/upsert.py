@@ -6,8 +6,8 @@ id). An upsert touches only the partitions its new rows fall into:
   1. the current rows of those partitions are read (partition pruning through
      a semi join on the partition column), unioned with the new rows, and the
      latest version of each key is kept (one shuffle on the key);
-  2. the result is written to a staging folder, which cuts the lineage to the
-     table being replaced;
+  2. the result is checkpointed to the shared checkpoint folder, which cuts
+     the lineage to the table being replaced;
   3. the staged partitions replace the old ones with a dynamic partition
      overwrite; partitions without new rows are not rewritten.
 
@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tally.session import new_run_dir, remove_own_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -67,21 +66,20 @@ def write_new_table(rows: DataFrame, path: str, partition_col: str) -> None:
     balanced(rows, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str, schema: StructType) -> None:
-    """Replace the partitions of ``path`` that ``rows`` covers, via staging."""
-    staging = new_run_dir(spark, "staging")
-    try:
-        balanced(rows, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        staged = spark.read.schema(schema).parquet(staging)
-        (
-            balanced(staged, partition_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
-    finally:
-        remove_own_path(spark, staging)
+def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions of ``path`` that ``rows`` covers.
+
+    ``rows`` usually reads the table it replaces, so it is first checkpointed
+    (to the shared checkpoint folder): the write then depends only on the
+    checkpoint, and a lost executor recomputes from it, never from a table
+    that is half overwritten."""
+    staged = balanced(rows, partition_col).checkpoint(eager=True)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
 
 
 def upsert(
@@ -104,4 +102,4 @@ def upsert(
     touched = new_rows.select(partition_col).distinct()
     old = current.join(touched, partition_col, "left_semi")
     merged = latest_per_key(old.unionByName(new_rows), keys, order_desc, keep_min)
-    replace_partitions(spark, merged, path, partition_col, schema)
+    replace_partitions(merged, path, partition_col)

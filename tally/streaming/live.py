@@ -90,7 +90,7 @@ def _start(stream: DataFrame, apply_batch, checkpoint_dir: str, name: str, trigg
 
 def _replace_or_create(spark: SparkSession, rows: DataFrame, path: str, partition_col: str, schema: StructType) -> None:
     if path_exists(spark, path):
-        replace_partitions(spark, rows, path, partition_col, schema)
+        replace_partitions(rows, path, partition_col)
     else:
         write_new_table(rows, path, partition_col)
 
