@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.operators.dimension import measured_side
+
 
 def rank_within(df: DataFrame, group: list[str], order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based position within each group in the given order."""
@@ -50,3 +52,22 @@ def share_of_group(df: DataFrame, group: list[str], value: str, name: str = "sha
     """value / (sum of value within the group) x 100, on an aggregated frame."""
     total = F.sum(F.col(value)).over(Window.partitionBy(*group))
     return df.withColumn(name, F.try_divide(F.col(value).cast("double") * 100.0, F.when(total != 0, total)))
+
+
+def global_position(df: DataFrame, order: list[str], name: str = "pos") -> DataFrame:
+    """1-based position of every row in the total order of ``order`` (whose
+    values must be unique), computed without sorting all rows in one task.
+
+    The sort range-partitions the rows; positions are numbered inside each
+    partition, and each partition's offset comes from a tiny aggregate of
+    partition sizes. The numbered rows are checkpointed (to the shared
+    checkpoint folder) so both uses of the partition ids see the same
+    partitioning."""
+    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    inside = Window.partitionBy("_pid").orderBy(*order)
+    local = ordered.withColumn("_in", F.row_number().over(inside)).checkpoint(eager=True)
+    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    placed = local.join(measured_side(offsets), "_pid", "inner")
+    return placed.select(*df.columns, (F.col("_off") + F.col("_in")).alias(name))

@@ -8,7 +8,7 @@ id). An upsert touches only the partitions its new rows fall into:
      latest version of each key is kept (one shuffle on the key);
   2. the result is checkpointed to the shared checkpoint folder, which cuts
      the lineage to the table being replaced;
-  3. the staged partitions replace the old ones with a dynamic partition
+  3. the checkpointed partitions replace the old ones with a dynamic partition
      overwrite; partitions without new rows are not rewritten.
 
 The winner of a key is the row with the greatest ordering columns, so applying
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
