@@ -1,8 +1,8 @@
 """Correlation, ranks and straight-line fits per group.
 
-Pearson matrices come from one grouped aggregate (Spark's ``corr`` and
-``stddev_samp`` are mergeable moment sketches, combined map-side), then the
-one wide row per group is unpivoted into a long (x, y, r) table.
+Pearson matrices come from one grouped aggregate of plain sums (combined
+map-side, inside generated code), then the one wide row per group is
+unpivoted into a long (x, y, r) table.
 
 Spearman needs average ranks within each group. ``average_ranks`` computes
 them without sorting a whole group in one task: values are counted first,
@@ -47,23 +47,37 @@ def corr_matrix_long(df: DataFrame, group: list[str], features: list[str]) -> Da
 
     Only rows with all features non-null count (n). r is null when n < 2 or a
     feature is constant; the diagonal of a non-constant feature is exactly 1.
+
+    One grouped aggregate of plain sums (n, sums, sums of squares and of
+    cross products, with min and max to tell a constant feature exactly):
+    about 8 buffer fields per feature plus one per pair, so the partial and
+    final aggregation stay in whole-stage generated code (the built-in
+    covariance aggregates need several fields each and, for a 7 x 7 matrix,
+    push the aggregation past the generated-code field limit).
     """
-    complete = df.filter(all_present(features))
+    complete = df.filter(all_present(features)).select(*group, *[F.col(f).cast("double").alias(f) for f in features])
     aggs = [F.count(F.lit(1)).alias("n")]
     for f in features:
-        aggs.append(F.stddev_samp(f).alias(f"sd__{f}"))
+        x = F.col(f)
+        aggs += [F.sum(x).alias(f"s__{f}"), F.sum(x * x).alias(f"q__{f}"), F.min(x).alias(f"lo__{f}"), F.max(x).alias(f"hi__{f}")]
     for a, b in itertools.combinations(features, 2):
-        aggs.append(pearson(a, b).alias(f"r__{a}__{b}"))
+        aggs.append(F.sum(F.col(a) * F.col(b)).alias(f"p__{a}__{b}"))
     wide = complete.groupBy(*group).agg(*aggs)
+    n = F.col("n").cast("double")
+
+    def centred_square(f: str) -> Column:
+        return F.col(f"q__{f}") - F.col(f"s__{f}") * F.col(f"s__{f}") / n
+
     cells = []
     for a in features:
         for b in features:
-            ok = (F.col("n") >= 2) & (F.col(f"sd__{a}") > 0) & (F.col(f"sd__{b}") > 0)
+            ok = (F.col("n") >= 2) & (F.col(f"lo__{a}") < F.col(f"hi__{a}")) & (F.col(f"lo__{b}") < F.col(f"hi__{b}"))
             if a == b:
                 r = F.when(ok, F.lit(1.0))
             else:
                 x, y = (a, b) if features.index(a) < features.index(b) else (b, a)
-                r = F.when(ok, _r(F.col(f"r__{x}__{y}")))
+                cross = F.col(f"p__{x}__{y}") - F.col(f"s__{x}") * F.col(f"s__{y}") / n
+                r = F.when(ok, _r(cross / F.sqrt(centred_square(x) * centred_square(y))))
             cells.append(F.struct(F.lit(a).alias("feature_x"), F.lit(b).alias("feature_y"), r.alias("r")))
     return wide.select(*group, "n", F.explode(F.array(*cells)).alias("c")).select(
         *group, "c.feature_x", "c.feature_y", "n", "c.r"
