@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tally.functions.numeric import finite_or_null
 from tally.functions.stats import t_pvalue
 from tally.operators.dimension import measured_side
+from tally.session import checkpointed
 
 
 def _r(x: Column) -> Column:
@@ -98,7 +99,7 @@ def average_ranks(long_df: DataFrame, group: list[str], value: str, rank_name: s
     counted = long_df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
     ordered = counted.orderBy(*group, value).withColumn("_pid", F.spark_partition_id())
     w = Window.partitionBy("_pid", *group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    local = ordered.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0))).checkpoint(eager=True)
+    local = checkpointed(ordered.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0))))
     totals = local.groupBy("_pid", *group).agg(F.sum("_c").alias("_t"))
     wo = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(wo), F.lit(0))).select("_pid", *group, "_off")
@@ -121,7 +122,7 @@ def spearman_matrix_long(df: DataFrame, group: list[str], key: list[str], featur
     # the rows, so they are checkpointed once (to the shared checkpoint
     # folder): the upstream plan runs once, and a lost executor recomputes
     # from the checkpoint, not from the raw input.
-    complete = df.filter(all_present(features)).select(*group, *key, *features).checkpoint(eager=True)
+    complete = checkpointed(df.filter(all_present(features)).select(*group, *key, *features))
     longv = complete.select(
         *group,
         *key,

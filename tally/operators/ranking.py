@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.operators.dimension import measured_side
+from tally.session import checkpointed
 
 
 def rank_within(df: DataFrame, group: list[str], order: list[Column], name: str = "rank") -> DataFrame:
@@ -65,7 +66,7 @@ def global_position(df: DataFrame, order: list[str], name: str = "pos") -> DataF
     partitioning."""
     ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
     inside = Window.partitionBy("_pid").orderBy(*order)
-    local = ordered.withColumn("_in", F.row_number().over(inside)).checkpoint(eager=True)
+    local = checkpointed(ordered.withColumn("_in", F.row_number().over(inside)))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

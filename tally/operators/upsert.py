@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tally.session import checkpointed
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -72,7 +74,7 @@ def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
     (to the shared checkpoint folder): the write then depends only on the
     checkpoint, and a lost executor recomputes from it, never from a table
     that is half overwritten."""
-    staged = balanced(rows, partition_col).checkpoint(eager=True)
+    staged = checkpointed(balanced(rows, partition_col))
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -24,7 +24,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 from tally.operators.correlation import all_present
 from tally.operators.split import hash_split
 from tally.plans import sqlparts as S
-from tally.session import run_concurrently
+from tally.session import checkpointed, run_concurrently
 from tally.plans.contests import CONTEST_KEY, load_clean
 
 FEATURES = ["poverty_rate", "literacy_rate", "turnout_pct", "margin", "total_voters"]
@@ -141,7 +141,7 @@ def logistic_win_scores(spark: SparkSession, base_dir: str, out_dir: str | None
     pred = F.when(F.col("probability") > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
     out = scored.select(*CONTEST_KEY, "label", "probability", pred.alias("prediction"))
     # The scores are materialised before the cached inputs are released.
-    out = out.checkpoint(eager=True)
+    out = checkpointed(out)
     fitted.release()
     return out
 

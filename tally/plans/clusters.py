@@ -24,7 +24,7 @@ from tally.operators.pivot import pivot_counts
 from tally.plans import sqlparts as S
 from tally.plans.contests import CONTEST_KEY, load_clean
 from tally.plans.geography import PARTY_COLUMNS
-from tally.session import run_concurrently
+from tally.session import checkpointed, run_concurrently
 
 FEATURES = ["poverty_rate", "literacy_rate", "turnout_pct", "male_pct", "female_pct", "margin"]
 Z = [f"z_{f}" for f in FEATURES]
@@ -108,10 +108,10 @@ def kmeans_cluster_labels(spark: SparkSession, base_dir: str, k: int = 3) -> Dat
     try:
         model = KMeans(k=k, seed=SEED, maxIter=MAX_ROUNDS, featuresCol="features").fit(vec)
         labelled = model.transform(vec).select(*CONTEST_KEY, *Z, F.col("prediction").cast("int").alias("cluster"))
-        labelled = labelled.checkpoint(eager=True)
+        labelled = checkpointed(labelled)
         for _ in range(POLISH_ROUNDS):
             centres = _centres(labelled, k)
-            relabelled = labelled.withColumn("_next", _nearest(centres)).checkpoint(eager=True)
+            relabelled = checkpointed(labelled.withColumn("_next", _nearest(centres)))
             if relabelled.filter(F.col("_next") != F.col("cluster")).limit(1).count() == 0:
                 break
             labelled = relabelled.select(*CONTEST_KEY, *Z, F.col("_next").cast("int").alias("cluster"))

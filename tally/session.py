@@ -3,9 +3,10 @@ shared folder where jobs put intermediate and result tables."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps (hour windows and years are
 # taken in UTC) and adaptive execution (runtime coalescing, skew splitting,
@@ -28,6 +29,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tal
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
@@ -45,27 +47,32 @@ def apply_required_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs write intermediate and result tables below it so that every executor
-    (and a restarted job) sees them. There is no fallback to a machine-local
-    folder: a session without the setting is a configuration error.
+    Jobs keep checkpoints and result tables below it so that every executor
+    (and a restarted job) sees them. A session on a cluster without the
+    setting is a configuration error. A local session, whose executors share
+    the machine, gets a new temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or (current.get() if current.isDefined() else None)
     if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jdir.get() if jdir.isDefined() else None
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="tally-shared-")
+    if not current.isDefined():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
-def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's shared folder; set ``fallback`` only when none is set
-    (local tests and tools). Returns the folder in use."""
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return shared_dir(spark)
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The computed rows, kept in the shared folder.
+
+    A lost executor costs no recomputation, and later steps read the rows
+    instead of repeating the plan. With
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark deletes them
+    once the frame is no longer referenced."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

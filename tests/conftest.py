@@ -7,13 +7,13 @@ import os
 
 import pytest
 
-from tally.session import ensure_shared_dir, local_session
+from tally.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(cores="4", shuffle_partitions=8, app="tally-tests")
-    ensure_shared_dir(session, str(tmp_path_factory.mktemp("shared")))
+    session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
