@@ -1,79 +1,51 @@
 """Student-t two-sided p-value.
 
-Spark SQL has no incomplete beta function, so the p-value is a small
-vectorised Python function applied by a pandas UDF to already aggregated rows
-(one row per group), never to raw rows.
+Spark SQL has no distribution function of Student's t, so the p-value is
+integrated numerically by a pandas UDF on aggregated rows (one row per group),
+never on raw rows.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+NODES, NODE_WEIGHTS = np.polynomial.legendre.leggauss(96)
+# Where the integrand has fallen by this many powers of e, the rest is nothing.
+NEGLIGIBLE = 45.0
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the regularised incomplete beta (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
 
+def _log_area(start: np.ndarray, power: np.ndarray) -> np.ndarray:
+    """Log of the integral of cos(a) ** power for a from ``start`` to pi / 2."""
+    with np.errstate(divide="ignore"):
+        end = np.arccos(np.cos(start) * np.exp(-NEGLIGIBLE / power))
+        angles = start[:, None] + (end - start)[:, None] * (NODES + 1) / 2
+        heights = power[:, None] * (np.log(np.cos(angles)) - np.log(np.cos(start))[:, None])
+        return power * np.log(np.cos(start)) + np.log((end - start) / 2 * (np.exp(heights) @ NODE_WEIGHTS))
 
-def _reg_inc_beta(a: float, b: float, x: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    )
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
 
+def student_t_two_sided_p(t: np.ndarray, df: np.ndarray) -> np.ndarray:
+    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom.
 
-def student_t_two_sided_p(t: float, df: float) -> float:
-    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
-    if t is None or df is None or df <= 0 or math.isnan(t) or math.isnan(df):
-        return float("nan")
-    if math.isinf(t):
-        return 0.0
-    x = df / (df + t * t)
-    return _reg_inc_beta(df / 2.0, 0.5, x)
+    With t = sqrt(df) tan(a) the density becomes a power of cos(a), and the
+    p-value is the area beyond a, divided by the area beyond 0. NaN where t or
+    df is missing or df is not positive; one degree of freedom has a closed
+    form."""
+    t, df = np.broadcast_arrays(np.abs(np.asarray(t, float)), np.asarray(df, float))
+    out = np.where(np.isnan(t) | ~(df > 0), np.nan, np.where(np.isinf(t), 0.0, 1 - 2 / np.pi * np.arctan(t)))
+    inner = np.isfinite(t) & (df > 1)
+    power = df[inner] - 1
+    angle = np.arctan(t[inner] / np.sqrt(df[inner]))
+    out[inner] = np.exp(_log_area(angle, power) - _log_area(np.zeros_like(angle), power))
+    return out
 
 
 @F.pandas_udf(DoubleType())
 def _t_pvalue_udf(t: pd.Series, df: pd.Series) -> pd.Series:
-    out = np.full(len(t), np.nan)
-    for i, (tv, dv) in enumerate(zip(t.to_numpy(dtype=float), df.to_numpy(dtype=float))):
-        if not (np.isnan(tv) or np.isnan(dv)):
-            out[i] = student_t_two_sided_p(float(tv), float(dv))
-    return pd.Series(out)
+    return pd.Series(student_t_two_sided_p(t.to_numpy(dtype=float), df.to_numpy(dtype=float)))
 
 
 def t_pvalue(t: Column, df: Column) -> Column:

@@ -49,40 +49,22 @@ def corr_matrix_long(df: DataFrame, group: list[str], features: list[str]) -> Da
     Only rows with all features non-null count (n). r is null when n < 2 or a
     feature is constant; the diagonal of a non-constant feature is exactly 1.
 
-    One grouped aggregate of plain sums (n, sums, sums of squares and of
-    cross products, with min and max to tell a constant feature exactly):
-    about 8 buffer fields per feature plus one per pair, so the partial and
-    final aggregation stay in whole-stage generated code (the built-in
-    covariance aggregates need several fields each and, for a 7 x 7 matrix,
-    push the aggregation past the generated-code field limit).
+    Each row becomes one (x, y) row per unordered pair, which the map side
+    aggregates at once. The aggregates update means and deviations step by
+    step, so features with a large mean and a small spread keep their digits.
     """
-    complete = df.filter(all_present(features)).select(*group, *[F.col(f).cast("double").alias(f) for f in features])
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for f in features:
-        x = F.col(f)
-        aggs += [F.sum(x).alias(f"s__{f}"), F.sum(x * x).alias(f"q__{f}"), F.min(x).alias(f"lo__{f}"), F.max(x).alias(f"hi__{f}")]
-    for a, b in itertools.combinations(features, 2):
-        aggs.append(F.sum(F.col(a) * F.col(b)).alias(f"p__{a}__{b}"))
-    wide = complete.groupBy(*group).agg(*aggs)
-    n = F.col("n").cast("double")
-
-    def centred_square(f: str) -> Column:
-        return F.col(f"q__{f}") - F.col(f"s__{f}") * F.col(f"s__{f}") / n
-
-    cells = []
-    for a in features:
-        for b in features:
-            ok = (F.col("n") >= 2) & (F.col(f"lo__{a}") < F.col(f"hi__{a}")) & (F.col(f"lo__{b}") < F.col(f"hi__{b}"))
-            if a == b:
-                r = F.when(ok, F.lit(1.0))
-            else:
-                x, y = (a, b) if features.index(a) < features.index(b) else (b, a)
-                cross = F.col(f"p__{x}__{y}") - F.col(f"s__{x}") * F.col(f"s__{y}") / n
-                r = F.when(ok, _r(cross / F.sqrt(centred_square(x) * centred_square(y))))
-            cells.append(F.struct(F.lit(a).alias("feature_x"), F.lit(b).alias("feature_y"), r.alias("r")))
-    return wide.select(*group, "n", F.explode(F.array(*cells)).alias("c")).select(
-        *group, "c.feature_x", "c.feature_y", "n", "c.r"
-    )
+    complete = df.filter(all_present(features))
+    pairs = [
+        F.struct(F.lit(a).alias("feature_x"), F.lit(b).alias("feature_y"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in itertools.combinations_with_replacement(features, 2)
+    ]
+    each = complete.select(*group, F.inline(F.array(*pairs))).groupBy(*group, "feature_x", "feature_y")
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    found = each.agg(F.count(F.lit(1)).alias("n"), F.when(varies, _r(pearson("x", "y"))).alias("r"))
+    same = F.col("feature_x") == F.col("feature_y")
+    r = F.when(same & F.col("r").isNotNull(), 1.0).otherwise(F.col("r"))
+    found = found.select(*group, "feature_x", "feature_y", "n", r.alias("r"))
+    return found.union(found.filter(~same).select(*group, "feature_y", "feature_x", "n", "r"))
 
 
 def average_ranks(long_df: DataFrame, group: list[str], value: str, rank_name: str = "rank") -> DataFrame:
@@ -174,7 +156,7 @@ def point_biserial(df: DataFrame, group: list[str], feature: str, flags: dict[st
     long_ = agg.select(*group, "n", F.explode(F.array(*rows)).alias("c")).select(*group, f"c.{label}", "n", "c.r")
     r = F.col("r")
     df_ = F.col("n") - 2
-    t = r * F.sqrt(df_ / (1 - r * r))
+    t = r * F.sqrt(F.try_divide(df_, 1 - r * r))
     p = F.when(r.isNull(), F.lit(None).cast("double")).when(F.abs(r) >= 1.0, F.lit(0.0)).otherwise(t_pvalue(t, df_))
     return long_.withColumn("p", p)
 

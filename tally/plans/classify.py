@@ -24,8 +24,8 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 from tally.operators.correlation import all_present
 from tally.operators.split import hash_split
 from tally.plans import sqlparts as S
-from tally.session import checkpointed, run_concurrently
 from tally.plans.contests import CONTEST_KEY, load_clean
+from tally.session import checkpointed, run_concurrently
 
 FEATURES = ["poverty_rate", "literacy_rate", "turnout_pct", "margin", "total_voters"]
 # The two parties told apart; the first is the positive class (label 1.0).
@@ -60,7 +60,8 @@ class FittedClassifiers:
 
 def fit_classifiers(spark: SparkSession, base_dir: str, which: tuple[str, ...] = ("logistic_regression", "random_forest", "decision_tree")) -> FittedClassifiers:
     """Prepare (assemble + scale on train) once and fit each requested model once."""
-    data = hash_split(classifier_training_set(spark, base_dir), CONTEST_KEY, TRAIN_FRACTION, SEED)
+    # Scaling, training and testing all read the cleaned rows from here.
+    data = checkpointed(hash_split(classifier_training_set(spark, base_dir), CONTEST_KEY, TRAIN_FRACTION, SEED))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     assembled = assembler.transform(data)
     train_raw = assembled.filter(F.col("split") == "train")
@@ -79,7 +80,7 @@ def fit_classifiers(spark: SparkSession, base_dir: str, which: tuple[str, ...] =
 
 def _scores(model: PipelineModel, test: DataFrame) -> DataFrame:
     p1 = vector_to_array(F.col("probability"))[1]
-    return model.transform(test).select(*CONTEST_KEY, "label", p1.alias("probability"), "rawPrediction")
+    return model.transform(test).select(*CONTEST_KEY, "label", p1.alias("probability"))
 
 
 def _metrics(scored: DataFrame) -> dict[str, float]:
@@ -102,7 +103,7 @@ def _metrics(scored: DataFrame) -> dict[str, float]:
     pos, neg = tp + fn, tn + fp
     weighted_f1 = (pos * f1(tp, fp, fn) + neg * f1(tn, fn, fp)) / n if n else float("nan")
     auc = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
+        rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0
     ).evaluate(scored)
     return {"accuracy": accuracy, "f1": weighted_f1, "auc": auc}
 

@@ -31,7 +31,8 @@ Z = [f"z_{f}" for f in FEATURES]
 SEED = 42
 MAX_ROUNDS = 20
 K_RANGE = range(2, 9)
-POLISH_ROUNDS = 100
+# Centres that move less than this have settled.
+SETTLED = 1e-9
 # Independent k-means fits submitted at once (each fit is a series of small
 # jobs that leave most of the cluster idle).
 FIT_PARALLELISM = 4
@@ -67,7 +68,8 @@ def standardized_cluster_features(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def _vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    z = standardized_cluster_features(spark, base_dir)
+    rows = checkpointed(cluster_training_set(spark, base_dir).select(*CONTEST_KEY, *FEATURES))
+    z = standardize(rows, FEATURES)
     return VectorAssembler(inputCols=Z, outputCol="features").transform(z).select(*CONTEST_KEY, *Z, "features")
 
 
@@ -95,37 +97,30 @@ def _nearest(centres: list[list[float]]) -> Column:
     return best
 
 
-def _centres(labelled: DataFrame, k: int) -> list[list[float]]:
-    rows = labelled.groupBy("cluster").agg(*[F.avg(z).alias(z) for z in Z]).collect()
-    by = {r["cluster"]: [r[z] for z in Z] for r in rows}
-    return [by[c] for c in range(k) if c in by]
+def _means(rows: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """The mean of the rows nearest to each centre that has any."""
+    found = rows.groupBy(_nearest(centres).alias("cluster")).agg(*[F.avg(z).alias(z) for z in Z]).collect()
+    return [[r[z] for z in Z] for r in sorted(found, key=lambda r: r["cluster"])]
 
 
 def kmeans_cluster_labels(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    """Cluster 0..k-1 of every clustering row (k-means, seed 42, then Lloyd
-    steps to a stable assignment)."""
+    """Cluster 0..k-1 of every clustering row (k-means, seed 42).
+
+    After the fit, Lloyd steps go on until the centres have settled, so every
+    row ends in the cluster of its nearest centre. A step is one aggregate;
+    only the centres change between steps. A centre without rows goes."""
     vec = _vectors(spark, base_dir).cache()
     try:
         model = KMeans(k=k, seed=SEED, maxIter=MAX_ROUNDS, featuresCol="features").fit(vec)
-        labelled = model.transform(vec).select(*CONTEST_KEY, *Z, F.col("prediction").cast("int").alias("cluster"))
-        labelled = checkpointed(labelled)
-        for _ in range(POLISH_ROUNDS):
-            centres = _centres(labelled, k)
-            relabelled = checkpointed(labelled.withColumn("_next", _nearest(centres)))
-            if relabelled.filter(F.col("_next") != F.col("cluster")).limit(1).count() == 0:
-                break
-            labelled = relabelled.select(*CONTEST_KEY, *Z, F.col("_next").cast("int").alias("cluster"))
+        centres, moved = [c.tolist() for c in model.clusterCenters()], float("inf")
+        while moved > SETTLED:
+            means = _means(vec, centres)
+            gone = len(means) < len(centres)
+            moved = float("inf") if gone else max((abs(a - b) for m, c in zip(means, centres) for a, b in zip(m, c)), default=0.0)
+            centres = means
+        return checkpointed(vec.select(*CONTEST_KEY, _nearest(centres).cast("int").alias("cluster")))
     finally:
         vec.unpersist()
-    # Clusters left empty by the Lloyd steps are dropped from the numbering.
-    present = sorted(r["cluster"] for r in labelled.select("cluster").distinct().collect())
-    cluster = F.col("cluster")
-    if present != list(range(len(present))):
-        remap = F.lit(None).cast("int")
-        for new, old in enumerate(present):
-            remap = F.when(F.col("cluster") == old, F.lit(new)).otherwise(remap)
-        cluster = remap
-    return labelled.select(*CONTEST_KEY, cluster.cast("int").alias("cluster"))
 
 
 def _labelled_rows(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
