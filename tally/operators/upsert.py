@@ -1,32 +1,25 @@
-"""Upserts into a partitioned Parquet table, latest version per key winning.
-
-A table written here is partitioned by one column (an election or referendum
-id). An upsert touches only the partitions its new rows fall into:
-
-  1. the current rows of those partitions are read (partition pruning through
-     a semi join on the partition column), unioned with the new rows, and the
-     latest version of each key is kept (one shuffle on the key);
-  2. the result is checkpointed to the shared checkpoint folder, which cuts
-     the lineage to the table being replaced;
-  3. the checkpointed partitions replace the old ones with a dynamic partition
-     overwrite; partitions without new rows are not rewritten.
-
-The winner of a key is the row with the greatest ordering columns, so applying
-the same rows twice leaves the table unchanged (an upsert is idempotent), and
-the order in which batches arrive does not change the result. Removed keys are
-kept as rows with a status that readers filter out, so an emptied partition
-is still rewritten and a key deleted by a later report cannot come back from an
-older one.
+"""Tables that are kept current by upserts, the latest version per key winning.
+
+An upsert appends its rows and changes nothing that is already there, so its
+cost depends on the new rows alone, and a job that stops while it writes loses
+nothing. Readers resolve the versions: of each key they see the row with the
+greatest ordering columns. Writing the same rows again, as a batch does that
+runs again after a stop, makes no difference, nor does the order of the
+batches. A removed key stays as a row with a status that readers filter out,
+so an older version cannot bring it back.
+
+Old versions make reading slower over time. :func:`compact` writes what
+readers see into a new table, to which a job can then switch.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tally.session import checkpointed
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -35,13 +28,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table at ``path`` with a fixed schema (no inference); empty if absent."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def latest_per_key(rows: DataFrame, keys: list[str], order_desc: list[str], keep_min: list[str] | None = None) -> DataFrame:
     """One row per key: the one with the greatest ``order_desc`` columns.
 
@@ -54,53 +40,25 @@ def latest_per_key(rows: DataFrame, keys: list[str], order_desc: list[str], keep
     return out.withColumn("_up_rn", F.row_number().over(w)).filter(F.col("_up_rn") == 1).drop("_up_rn")
 
 
-def balanced(rows: DataFrame, partition_col: str) -> DataFrame:
-    """Rows grouped by table partition for writing. The rebalance hint lets
-    adaptive execution split a hot partition (one election may hold a tenth
-    of all rows) over several tasks and merge small ones, so no single writer
-    gets a whole large election and small elections do not scatter files."""
-    return rows.hint("rebalance", partition_col)
-
-
-def write_new_table(rows: DataFrame, path: str, partition_col: str) -> None:
-    """Create (or replace) a whole partitioned table."""
-    balanced(rows, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
-
-
-def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
-    """Replace the partitions of ``path`` that ``rows`` covers.
-
-    ``rows`` usually reads the table it replaces, so it is first checkpointed
-    (to the shared checkpoint folder): the write then depends only on the
-    checkpoint, and a lost executor recomputes from it, never from a table
-    that is half overwritten."""
-    staged = checkpointed(balanced(rows, partition_col))
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
-def upsert(
-    spark: SparkSession,
-    path: str,
-    new_rows: DataFrame,
-    schema: StructType,
-    keys: list[str],
-    partition_col: str,
-    order_desc: list[str],
-    keep_min: list[str] | None = None,
-) -> None:
-    """Merge ``new_rows`` into the table at ``path`` (created if absent)."""
-    cols = [f.name for f in schema.fields]
-    new_rows = new_rows.select(*cols)
-    if not path_exists(spark, path):
-        write_new_table(latest_per_key(new_rows, keys, order_desc, keep_min), path, partition_col)
-        return
-    current = spark.read.schema(schema).parquet(path)
-    touched = new_rows.select(partition_col).distinct()
-    old = current.join(touched, partition_col, "left_semi")
-    merged = latest_per_key(old.unionByName(new_rows), keys, order_desc, keep_min)
-    replace_partitions(merged, path, partition_col)
+@dataclass(frozen=True)
+class VersionedTable:
+    """What a maintained table holds and which version of a key counts."""
+
+    schema: StructType
+    keys: list[str]
+    order_desc: list[str]
+    keep_min: list[str] = field(default_factory=list)
+
+    def upsert(self, rows: DataFrame, path: str) -> None:
+        """Add ``rows`` to the table at ``path``, which is created if absent."""
+        rows.select(*self.schema.names).write.mode("append").parquet(path)
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The latest version of every key; no rows if there is no table yet."""
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], self.schema)
+        return latest_per_key(spark.read.schema(self.schema).parquet(path), self.keys, self.order_desc, self.keep_min)
+
+    def compact(self, spark: SparkSession, path: str, new_path: str) -> None:
+        """Write the latest versions to ``new_path``, which must not exist."""
+        self.read(spark, path).write.parquet(new_path)

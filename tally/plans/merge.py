@@ -7,9 +7,8 @@ contest's earliest line). Readers of the clean contests keep the held rows.
 Keeping postponed contests as rows means a contest removed by a later report
 stays removed even if an older line of it is merged afterwards.
 
-The table is partitioned by election_id; a merge rewrites only the elections
-its lines belong to (see ``tally.operators.upsert``). Because the latest line
-of a contest wins, merging the same lines twice changes nothing, and the
+A merge appends the contests that its lines report (see
+``tally.operators.upsert``). Because the latest line of a contest wins, merging the same lines twice changes nothing, and the
 result does not depend on how the lines were split into merges.
 """
 
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from tally.operators.upsert import upsert, write_new_table
+from tally.operators.upsert import VersionedTable
 from tally.operators.versions import annotate_versions, latest_only
 from tally.plans.contests import (
     CLEAN_COLUMNS,
@@ -56,7 +55,7 @@ CONTEST_TABLE_SCHEMA = StructType(
     [StructField(c, _type_of(c)) for c in CLEAN_COLUMNS]
     + [StructField("status", StringType()), StructField("first_reported_at", TimestampType())]
 )
-CONTEST_TABLE_COLUMNS = [f.name for f in CONTEST_TABLE_SCHEMA.fields]
+CONTEST_TABLE = VersionedTable(CONTEST_TABLE_SCHEMA, CONTEST_KEY, ["reported_at", "line_id"], keep_min=["first_reported_at"])
 
 
 def contest_rows(lines: DataFrame, divisions: DataFrame, parties: DataFrame) -> DataFrame:
@@ -68,29 +67,15 @@ def contest_rows(lines: DataFrame, divisions: DataFrame, parties: DataFrame) ->
     return rows.select(*CLEAN_COLUMNS, "status", F.col("_first_reported_at").alias("first_reported_at"))
 
 
-def build_contest_table(lines: DataFrame, divisions: DataFrame, parties: DataFrame, table_dir: str) -> None:
-    """Create (or replace) the table from ``lines``."""
-    write_new_table(contest_rows(lines, divisions, parties), table_dir, "election_id")
-
-
-def merge_lines(spark: SparkSession, table_dir: str, lines: DataFrame, divisions: DataFrame, parties: DataFrame) -> None:
+def merge_lines(table_dir: str, lines: DataFrame, divisions: DataFrame, parties: DataFrame) -> None:
     """Upsert ``lines`` into the table: contests they report are updated,
     inserted, or marked removed when their latest line is not held."""
-    upsert(
-        spark,
-        table_dir,
-        contest_rows(lines, divisions, parties),
-        CONTEST_TABLE_SCHEMA,
-        keys=CONTEST_KEY,
-        partition_col="election_id",
-        order_desc=["reported_at", "line_id"],
-        keep_min=["first_reported_at"],
-    )
+    CONTEST_TABLE.upsert(contest_rows(lines, divisions, parties), table_dir)
 
 
 def read_contest_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All rows of the table, held or not."""
-    return spark.read.schema(CONTEST_TABLE_SCHEMA).parquet(table_dir).select(*CONTEST_TABLE_COLUMNS)
+    """All contests of the table, held or not."""
+    return CONTEST_TABLE.read(spark, table_dir)
 
 
 def read_clean_contests(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -110,6 +95,6 @@ def merge_contest_corrections(
     divisions = read_table(spark, base_dir, "divisions")
     parties = read_table(spark, base_dir, "parties")
     cut = F.lit(cutoff).cast("timestamp")
-    build_contest_table(raw.filter(F.col("reported_at") <= cut), divisions, parties, table_dir)
-    merge_lines(spark, table_dir, raw.filter(F.col("reported_at") > cut), divisions, parties)
+    merge_lines(table_dir, raw.filter(F.col("reported_at") <= cut), divisions, parties)
+    merge_lines(table_dir, raw.filter(F.col("reported_at") > cut), divisions, parties)
     return read_clean_contests(spark, table_dir)

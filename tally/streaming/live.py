@@ -1,23 +1,19 @@
 """Structured Streaming jobs that keep result tables current as lines arrive.
 
 Result lines land as Parquet files in a folder; each job reads the folder as a
-stream with the fixed all-text schema and applies every micro-batch with
-``foreachBatch``:
-
-  contest feed     upserts the contests table (``tally.plans.merge``) and
-                   refreshes the seat tally of the elections the batch touched
-  progress feed    drops repeated line ids (streaming state), adds the batch's
-                   line counts per election and hour, and keeps the first
-                   publication time of every contest
-  referendum feed  upserts the clean referendum rows (latest report of each
-                   area and choice) and refreshes the totals per choice
-
-Progress lives in a checkpoint folder. A batch that is run again after a stop
-or a lost executor writes the same result: upserts keep the latest version
-per key, and per-batch counts are written into a partition named by the batch
-id, which a rerun replaces. So no line is lost or counted twice, whatever the
-batch sizes and however often the job stops. No watermark is used: every
-line counts however late it arrives.
+stream with the fixed all-text schema and adds every micro-batch to a table of
+versions (see ``tally.operators.upsert``):
+
+  contest feed     the contests table of ``tally.plans.merge``; the seat tally
+                   is counted from it
+  progress feed    election, contest and time of every data line
+  referendum feed  the clean referendum rows; the totals are summed from them
+
+Progress lives in a checkpoint folder. A batch that runs again after a stop or
+a lost executor adds the same versions again, which readers see once. So no
+line is lost or counted twice, whatever the batch sizes and however often the
+job stops. There is no streaming state and no watermark: every line counts
+however late it arrives.
 """
 
 from __future__ import annotations
@@ -27,29 +23,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType, DoubleType
 
-from tally.operators.upsert import path_exists, replace_partitions, upsert, write_new_table
+from tally.operators.upsert import VersionedTable
 from tally.plans.contests import data_lines
 from tally.plans.merge import merge_lines, read_contest_table
 from tally.plans import sqlparts as S
 from tally.plans.referendum import AREA_CHOICE_KEY, CLEAN_REFERENDUM_COLUMNS, REFERENDUM_ROWS_CTE, clean_referendum_from
 from tally.sources.tables import CONTEST_RESULTS_SCHEMA, REFERENDUM_RESULTS_SCHEMA
 
-SEAT_TALLY_SCHEMA = StructType(
-    [StructField("election_id", LongType()), StructField("winner_party", StringType()), StructField("seats", LongType())]
-)
-LINE_COUNT_SCHEMA = StructType(
-    [
-        StructField("election_id", LongType()),
-        StructField("window_start", TimestampType()),
-        StructField("lines", LongType()),
-        StructField("batch_id", LongType()),
-    ]
-)
-CONTEST_FIRST_SCHEMA = StructType(
+DATA_LINE_SCHEMA = StructType(
     [
+        StructField("line_id", LongType()),
         StructField("election_id", LongType()),
         StructField("constituency_no", LongType()),
-        StructField("first_reported_at", TimestampType()),
+        StructField("reported_at", TimestampType()),
     ]
 )
 REFERENDUM_ROW_SCHEMA = StructType(
@@ -64,14 +50,8 @@ REFERENDUM_ROW_SCHEMA = StructType(
         StructField("line_id", LongType()),
     ]
 )
-REFERENDUM_TALLY_SCHEMA = StructType(
-    [
-        StructField("referendum_id", LongType()),
-        StructField("choice", StringType()),
-        StructField("votes", DoubleType()),
-        StructField("areas", LongType()),
-    ]
-)
+DATA_LINES = VersionedTable(DATA_LINE_SCHEMA, ["line_id"], ["reported_at"])
+REFERENDUM_ROWS = VersionedTable(REFERENDUM_ROW_SCHEMA, AREA_CHOICE_KEY, ["reported_at", "line_id"])
 
 
 def line_stream(spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -88,13 +68,6 @@ def _start(stream: DataFrame, apply_batch, checkpoint_dir: str, name: str, trigg
     return writer.start()
 
 
-def _replace_or_create(spark: SparkSession, rows: DataFrame, path: str, partition_col: str, schema: StructType) -> None:
-    if path_exists(spark, path):
-        replace_partitions(rows, path, partition_col)
-    else:
-        write_new_table(rows, path, partition_col)
-
-
 # ---------------------------------------------------------------------------
 # contests and seat tally
 # ---------------------------------------------------------------------------
@@ -104,22 +77,6 @@ def contests_dir(out_dir: str) -> str:
     return f"{out_dir}/contests"
 
 
-def seat_tally_dir(out_dir: str) -> str:
-    return f"{out_dir}/seat_tally"
-
-
-def seat_counts(contest_table: DataFrame) -> DataFrame:
-    """Seats per election and winning party of the held contests, plus one
-    marker row (no party, 0 seats) per election so that an election whose
-    last seat went away still replaces its partition."""
-    held = contest_table.filter(F.col("status") == "held")
-    seats = held.groupBy("election_id", "winner_party").agg(F.count(F.lit(1)).alias("seats"))
-    markers = contest_table.select("election_id").distinct().select(
-        "election_id", F.lit(None).cast("string").alias("winner_party"), F.lit(0).cast("long").alias("seats")
-    )
-    return seats.unionByName(markers)
-
-
 def start_contest_feed(
     spark: SparkSession,
     lines: DataFrame,
@@ -127,31 +84,21 @@ def start_contest_feed(
     parties: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    tally: bool = True,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep ``out_dir``'s contests table (and seat tally) current from the
-    streaming DataFrame ``lines`` of contest result lines."""
-    table = contests_dir(out_dir)
+    """Keep ``out_dir``'s contests table current from the streaming DataFrame
+    ``lines`` of contest result lines."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            merge_lines(spark, table, batch, divisions, parties)
-            if tally:
-                touched = data_lines(batch).select("election_id").distinct()
-                current = read_contest_table(spark, table).join(touched, "election_id", "left_semi")
-                _replace_or_create(spark, seat_counts(current), seat_tally_dir(out_dir), "election_id", SEAT_TALLY_SCHEMA)
-        finally:
-            batch.unpersist()
+        merge_lines(contests_dir(out_dir), batch, divisions, parties)
 
     return _start(lines, apply_batch, checkpoint_dir, "contest_feed", trigger)
 
 
 def read_seat_tally(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Seats per election and winning party (parties with seats only)."""
-    t = spark.read.schema(SEAT_TALLY_SCHEMA).parquet(seat_tally_dir(out_dir))
-    return t.filter(F.col("winner_party").isNotNull() & (F.col("seats") > 0)).select("election_id", "winner_party", "seats")
+    """Seats per election and winning party, as the contests stand now."""
+    held = read_contest_table(spark, contests_dir(out_dir)).filter(F.col("status") == "held")
+    return held.groupBy("election_id", "winner_party").agg(F.count(F.lit(1)).alias("seats"))
 
 
 # ---------------------------------------------------------------------------
@@ -159,56 +106,28 @@ def read_seat_tally(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def line_counts_dir(out_dir: str) -> str:
-    return f"{out_dir}/line_counts"
-
-
-def contest_first_dir(out_dir: str) -> str:
-    return f"{out_dir}/contest_first"
+def data_lines_dir(out_dir: str) -> str:
+    return f"{out_dir}/data_lines"
 
 
 def start_progress_feed(
     spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Count published data lines per election and hour, and record the
-    first publication of every contest, from the stream ``lines``.
-
-    Repeated line ids are dropped by streaming state (kept in the checkpoint),
-    so a copy arriving in a later batch is not counted again."""
-    fresh = data_lines(lines).select("line_id", "election_id", "constituency_no", "reported_at").dropDuplicates(["line_id"])
+    """Record when each data line of the stream ``lines`` was published."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            hour = F.date_trunc("hour", F.col("reported_at")).alias("window_start")
-            counts = batch.groupBy("election_id", hour).agg(F.count(F.lit(1)).alias("lines"))
-            counts = counts.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            _replace_or_create(spark, counts, line_counts_dir(out_dir), "batch_id", LINE_COUNT_SCHEMA)
-            firsts = batch.groupBy("election_id", "constituency_no").agg(F.min("reported_at").alias("first_reported_at"))
-            upsert(
-                spark,
-                contest_first_dir(out_dir),
-                firsts,
-                CONTEST_FIRST_SCHEMA,
-                keys=["election_id", "constituency_no"],
-                partition_col="election_id",
-                order_desc=["first_reported_at"],
-                keep_min=["first_reported_at"],
-            )
-        finally:
-            batch.unpersist()
-
-    return _start(fresh, apply_batch, checkpoint_dir, "progress_feed", trigger)
+        DATA_LINES.upsert(data_lines(batch), data_lines_dir(out_dir))
+
+    return _start(lines, apply_batch, checkpoint_dir, "progress_feed", trigger)
 
 
 def read_reporting_progress(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per election and hour: data lines published and contests first reported."""
-    counts = spark.read.schema(LINE_COUNT_SCHEMA).parquet(line_counts_dir(out_dir))
-    lines = counts.groupBy("election_id", "window_start").agg(F.sum("lines").cast("long").alias("lines"))
-    firsts = spark.read.schema(CONTEST_FIRST_SCHEMA).parquet(contest_first_dir(out_dir))
-    new = firsts.groupBy("election_id", F.date_trunc("hour", F.col("first_reported_at")).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("new_contests")
-    )
+    seen = DATA_LINES.read(spark, data_lines_dir(out_dir))
+    hour = F.date_trunc("hour", F.col("reported_at")).alias("window_start")
+    lines = seen.groupBy("election_id", hour).agg(F.count(F.lit(1)).alias("lines"))
+    firsts = seen.groupBy("election_id", "constituency_no").agg(F.min("reported_at").alias("reported_at"))
+    new = firsts.groupBy("election_id", hour).agg(F.count(F.lit(1)).alias("new_contests"))
     out = lines.join(new, ["election_id", "window_start"], "left")
     return out.select("election_id", "window_start", "lines", F.coalesce(F.col("new_contests"), F.lit(0)).cast("long").alias("new_contests"))
 
@@ -222,10 +141,6 @@ def referendum_rows_dir(out_dir: str) -> str:
     return f"{out_dir}/referendum"
 
 
-def referendum_tally_dir(out_dir: str) -> str:
-    return f"{out_dir}/referendum_tally"
-
-
 def choice_tally(rows: DataFrame) -> DataFrame:
     """Votes (nulls skipped, 0 if none) and areas per referendum and choice."""
     return rows.groupBy("referendum_id", "choice").agg(
@@ -236,38 +151,21 @@ def choice_tally(rows: DataFrame) -> DataFrame:
 def start_referendum_feed(
     spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the clean referendum rows and the totals per choice current."""
-    table = referendum_rows_dir(out_dir)
+    """Keep the clean referendum rows current."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            rows = clean_referendum_from(batch)
-            upsert(
-                spark,
-                table,
-                rows,
-                REFERENDUM_ROW_SCHEMA,
-                keys=AREA_CHOICE_KEY,
-                partition_col="referendum_id",
-                order_desc=["reported_at", "line_id"],
-            )
-            touched = rows.select("referendum_id").distinct()
-            current = spark.read.schema(REFERENDUM_ROW_SCHEMA).parquet(table).join(touched, "referendum_id", "left_semi")
-            _replace_or_create(spark, choice_tally(current), referendum_tally_dir(out_dir), "referendum_id", REFERENDUM_TALLY_SCHEMA)
-        finally:
-            batch.unpersist()
+        REFERENDUM_ROWS.upsert(clean_referendum_from(batch), referendum_rows_dir(out_dir))
 
     return _start(lines, apply_batch, checkpoint_dir, "referendum_feed", trigger)
 
 
 def read_referendum_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(REFERENDUM_ROW_SCHEMA).parquet(referendum_rows_dir(out_dir)).select(*CLEAN_REFERENDUM_COLUMNS)
+    return REFERENDUM_ROWS.read(spark, referendum_rows_dir(out_dir)).select(*CLEAN_REFERENDUM_COLUMNS)
 
 
 def read_referendum_tally(spark: SparkSession, out_dir: str) -> DataFrame:
-    t = spark.read.schema(REFERENDUM_TALLY_SCHEMA).parquet(referendum_tally_dir(out_dir))
-    return t.select("referendum_id", "choice", "votes", "areas")
+    """Votes and areas per referendum and choice, as the areas stand now."""
+    return choice_tally(REFERENDUM_ROWS.read(spark, referendum_rows_dir(out_dir)))
 
 
 def contest_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ def test_repeated_merge_is_a_no_op(spark, odd_dir):
     raw = contests.raw_contests(spark, odd_dir)
     divisions, parties = _lookups(spark, odd_dir)
     late = raw.filter(F.col("reported_at") > F.lit(merge.DEFAULT_CUTOFF).cast("timestamp"))
-    merge.merge_lines(spark, table, late, divisions, parties)
+    merge.merge_lines(table, late, divisions, parties)
     assert_same_rows(merge.read_clean_contests(spark, table), first, key=contests.CONTEST_KEY)
 
 
@@ -41,31 +41,19 @@ def test_merge_order_does_not_matter(spark, odd_dir):
     bucket = F.pmod(F.col("line_id"), F.lit(3))
     table = new_run_dir(spark, "merge-order")
     for b in [2, 0, 1]:
-        merge.merge_lines(spark, table, raw.filter(bucket == b), divisions, parties)
+        merge.merge_lines(table, raw.filter(bucket == b), divisions, parties)
     expected = contests.load_clean(spark, odd_dir).select(*contests.CLEAN_COLUMNS).toPandas()
     assert_same_rows(merge.read_clean_contests(spark, table), expected, key=contests.CONTEST_KEY)
 
 
-def test_only_touched_elections_are_rewritten(spark, odd_dir, tmp_path):
+def test_a_merge_writes_only_what_its_lines_report(spark, odd_dir):
     raw = contests.raw_contests(spark, odd_dir)
     divisions, parties = _lookups(spark, odd_dir)
     table = new_run_dir(spark, "merge-touched")
-    merge.build_contest_table(raw, divisions, parties, table)
-    one = raw.select("election_id").distinct().orderBy("election_id").first()[0]
-    jvm = spark.sparkContext._jvm
-    fs = jvm.org.apache.hadoop.fs.Path(table).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def stamps():
-        out = {}
-        for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(table)):
-            name = st.getPath().getName()
-            if name.startswith("election_id="):
-                out[name] = sorted(f.getPath().getName() for f in fs.listStatus(st.getPath()))
-        return out
-
-    before = stamps()
-    merge.merge_lines(spark, table, raw.filter(F.col("election_id") == one), divisions, parties)
-    after = stamps()
-    assert before.keys() == after.keys()
-    changed = [k for k in before if before[k] != after[k]]
-    assert changed == [f"election_id={one}"]
+    merge.merge_lines(table, raw, divisions, parties)
+    before = set(spark.read.parquet(table).inputFiles())
+    some = raw.filter(F.col("election_id") == 1000).limit(20)
+    merge.merge_lines(table, some, divisions, parties)
+    after = set(spark.read.parquet(table).inputFiles())
+    assert before < after
+    assert spark.read.parquet(*(after - before)).count() <= 20

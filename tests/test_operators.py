@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tally.operators.correlation import average_ranks
 from tally.operators.ranking import global_position
-from tally.operators.upsert import read_partitioned, upsert
+from tally.operators.upsert import VersionedTable
 from tally.session import new_run_dir
 
 
@@ -41,24 +42,42 @@ SCHEMA = StructType(
 T = dt.datetime(2024, 1, 1)
 
 
+TABLE = VersionedTable(SCHEMA, ["part", "k"], ["at"])
+
+
 def _rows(spark, path):
-    df = read_partitioned(spark, path, SCHEMA)
-    return sorted(tuple(r) for r in df.select("part", "k", "v", "status").collect())
+    return sorted(tuple(r) for r in TABLE.read(spark, path).select("part", "k", "v", "status").collect())
 
 
 def test_upsert_latest_wins_and_is_idempotent(spark):
     path = new_run_dir(spark, "upsert-test")
+    assert _rows(spark, path) == []
     first = spark.createDataFrame([(1, 1, "a", "held", T), (1, 2, "b", "held", T), (2, 1, "c", "held", T)], SCHEMA)
-    upsert(spark, path, first, SCHEMA, ["part", "k"], "part", ["at"])
+    TABLE.upsert(first, path)
     later = T + dt.timedelta(hours=1)
     # part 1: key 1 updated, key 3 inserted; part 2: its only key removed (kept as a marked row)
     update = spark.createDataFrame([(1, 1, "a2", "held", later), (1, 3, "d", "held", later), (2, 1, "c", "gone", later)], SCHEMA)
-    upsert(spark, path, update, SCHEMA, ["part", "k"], "part", ["at"])
+    TABLE.upsert(update, path)
     want = [(1, 1, "a2", "held"), (1, 2, "b", "held"), (1, 3, "d", "held"), (2, 1, "c", "gone")]
     assert _rows(spark, path) == want
     # the same rows again, and an older report, change nothing
-    upsert(spark, path, update, SCHEMA, ["part", "k"], "part", ["at"])
-    upsert(spark, path, first, SCHEMA, ["part", "k"], "part", ["at"])
+    TABLE.upsert(update, path)
+    TABLE.upsert(first, path)
     assert _rows(spark, path) == want
-    held = read_partitioned(spark, path, SCHEMA).filter(F.col("status") == "held")
-    assert held.filter(F.col("part") == 2).count() == 0
+    TABLE.compact(spark, path, f"{path}-new")
+    assert _rows(spark, f"{path}-new") == want and spark.read.parquet(f"{path}-new").count() == 4
+
+
+def test_an_upsert_that_stops_midway_loses_nothing(spark):
+    path = new_run_dir(spark, "upsert-stop")
+    rows = spark.range(0, 100, 1, 4).select(F.lit(1).alias("part"), F.col("id").cast("int").alias("k"), F.lit("a").alias("v"), F.lit("held").alias("status"), F.lit(T).alias("at"))
+    rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMA.fields])
+    TABLE.upsert(rows, path)
+    before = _rows(spark, path)
+    late = rows.withColumn("at", F.lit(T + dt.timedelta(hours=1)))
+    broken = late.withColumn("v", F.when(F.col("k") == 90, F.raise_error(F.lit("stopped")).cast("string")).otherwise("b"))
+    with pytest.raises(Exception, match="stopped"):
+        TABLE.upsert(broken, path)
+    assert _rows(spark, path) == before
+    TABLE.upsert(late.withColumn("v", F.lit("b")), path)
+    assert {r[2] for r in _rows(spark, path)} == {"b"}
