@@ -75,3 +75,21 @@ def pct(num: Column, den: Column, digits: int | None = None) -> Column:
     """num / den x 100, optionally rounded half-even; null for a 0/null divisor."""
     v = safe_div(num, den) * F.lit(100.0)
     return round_half_even(v, digits) if digits is not None else v
+
+
+def one_decimal(v: Column) -> Column:
+    """The exact value of a double as text with one decimal, halves to even.
+
+    The fraction is scaled to a whole number of 2^-52, which is exact, so that
+    0.35 (stored slightly below) becomes 0.3 and not 0.4."""
+    size = F.abs(v)
+    scaled = (size - F.floor(size)) * F.lit(float(1 << 52))
+    # A fraction below 1/2 may have digits beyond 2^-52.
+    beyond = (scaled - F.floor(scaled)) * 10
+    units = F.floor(scaled) * 10 + F.floor(beyond)
+    tenth, rest = F.shiftright(units, 52), units.bitwiseAND(F.lit((1 << 52) - 1))
+    half = F.lit(1 << 51)
+    over = (rest > half) | ((rest == half) & ((beyond > F.floor(beyond)) | (tenth % 2 == 1)))
+    tenths = F.floor(size) * 10 + tenth + over.cast("long")
+    sign = F.when((v < 0), "-").otherwise("")
+    return F.concat(sign, F.floor(tenths / 10).cast("string"), F.lit("."), (tenths % 10).cast("string"))

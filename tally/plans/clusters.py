@@ -141,6 +141,11 @@ def cluster_party_crosstab(spark: SparkSession, base_dir: str, k: int = 3) -> Da
     return pivot_counts(_labelled_rows(spark, base_dir, k), ["cluster"], "party", PARTY_COLUMNS)
 
 
+def cluster_scatter_points(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """Poverty and literacy of every clustering row with its cluster."""
+    return _labelled_rows(spark, base_dir, k).select(*CONTEST_KEY, "poverty_rate", "literacy_rate", "cluster")
+
+
 # reference SQL (DuckDB)
 
 _CLUSTER_SET = """

@@ -92,7 +92,17 @@ PARTIES_SCHEMA = StructType(
     ]
 )
 
+REFERENDUM_REGISTER_SCHEMA = StructType(
+    [
+        StructField("entry_id", LongType()),
+        StructField("referendum_id", LongType()),
+        StructField("area_code", StringType()),
+        StructField("registered_voters", LongType()),
+    ]
+)
+
 SCHEMAS = {
+    "referendum_register": REFERENDUM_REGISTER_SCHEMA,
     "contest_results": CONTEST_RESULTS_SCHEMA,
     "referendum_results": REFERENDUM_RESULTS_SCHEMA,
     "elections": ELECTIONS_SCHEMA,
