@@ -101,7 +101,21 @@ REFERENDUM_REGISTER_SCHEMA = StructType(
     ]
 )
 
+PUBLISHED_FILES_SCHEMA = StructType(
+    [
+        StructField("file_id", LongType()),
+        StructField("election_id", LongType()),
+        StructField("kind", StringType()),
+        StructField("area_code", StringType()),
+        StructField("division", StringType()),
+        StructField("path", StringType()),
+        StructField("published_at", TimestampType()),
+        StructField("content", StringType()),
+    ]
+)
+
 SCHEMAS = {
+    "published_files": PUBLISHED_FILES_SCHEMA,
     "referendum_register": REFERENDUM_REGISTER_SCHEMA,
     "contest_results": CONTEST_RESULTS_SCHEMA,
     "referendum_results": REFERENDUM_RESULTS_SCHEMA,
