@@ -23,8 +23,6 @@ keyed by contest (see ``tally.operators.versions``).
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -203,30 +201,15 @@ def raw_contests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "contest_results")
 
 
-# Clean contests already written for a base folder, read instead of being
-# recomputed from the raw lines while a ``reuse_clean`` scope is open.
-_WRITTEN_CLEAN: dict[str, DataFrame] = {}
-
-
-@contextmanager
-def reuse_clean(base_dir: str, clean: DataFrame):
-    """Within the scope, jobs over ``base_dir`` read ``clean`` (a written clean
-    contests table) instead of cleaning the raw lines again."""
-    _WRITTEN_CLEAN[base_dir] = clean
-    try:
-        yield
-    finally:
-        _WRITTEN_CLEAN.pop(base_dir, None)
-
-
-def load_clean(spark: SparkSession, base_dir: str, party: bool = True, position: bool = True) -> DataFrame:
+def load_clean(spark: SparkSession, base_dir: str, party: bool = True, position: bool = True, clean: DataFrame | None = None) -> DataFrame:
     """Clean contests computed from ``base_dir`` (lazy, nothing written).
 
     ``party``/``position`` add party_simple and lat/lon; jobs that do not need
-    them skip the lookup joins.
+    them skip the lookup joins. A job that was given ``clean``, an already
+    written clean contests table, works on that instead.
     """
-    if base_dir in _WRITTEN_CLEAN:
-        return _WRITTEN_CLEAN[base_dir]
+    if clean is not None:
+        return clean
     c = held(counted_contests(raw_contests(spark, base_dir)))
     if party:
         c = add_party_simple(c, read_table(spark, base_dir, "parties"))
@@ -248,21 +231,24 @@ def write_clean_tables(
     clean_name: str = "clean_contests",
     rejects_name: str | None = "contest_rejects",
 ) -> dict[str, str]:
-    """Write the clean contests table and the reject (quarantine) table.
+    """Write the clean contests table and the reject (quarantine) table, neither
+    of which may exist yet.
 
-    The annotated lines are kept on executors' disks between the two writes
-    so the raw scan and the contest shuffle run once; a lost executor only
-    means its blocks are recomputed from the lineage.
+    If both are written, the annotated lines are kept on executors' disks in
+    between, so the raw scan and the contest shuffle run once; a lost executor
+    only means its blocks are recomputed from the lineage.
     """
-    versions = contest_versions(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    versions = contest_versions(raw)
+    if rejects_name:
+        versions.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean = typed(latest_only(versions))
         clean = add_position(add_party_simple(held(clean), parties), divisions).select(*CLEAN_COLUMNS)
         paths = {"clean_contests": f"{out_dir}/{clean_name}"}
-        clean.write.mode("overwrite").parquet(paths["clean_contests"])
+        clean.write.parquet(paths["clean_contests"])
         if rejects_name:
             paths["contest_rejects"] = f"{out_dir}/{rejects_name}"
-            rejects_from(versions).write.mode("overwrite").parquet(paths["contest_rejects"])
+            rejects_from(versions).write.parquet(paths["contest_rejects"])
     finally:
         versions.unpersist()
     return paths

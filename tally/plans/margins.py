@@ -14,13 +14,13 @@ from tally.plans.contests import load_clean
 HIGH_MARGIN = 50000.0
 
 
-def _margins(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_clean(spark, base_dir, party=False, position=False).filter(F.col("margin").isNotNull())
+def _margins(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    return load_clean(spark, base_dir, party=False, position=False, clean=clean).filter(F.col("margin").isNotNull())
 
 
-def margin_histogram(spark: SparkSession, base_dir: str, bins: int = 40) -> DataFrame:
+def margin_histogram(spark: SparkSession, base_dir: str, bins: int = 40, clean: DataFrame | None = None) -> DataFrame:
     """Equal-width histogram of margins per election (empty bins included)."""
-    return histogram(_margins(spark, base_dir), ["election_id"], "margin", bins, "contests")
+    return histogram(_margins(spark, base_dir, clean=clean), ["election_id"], "margin", bins, "contests")
 
 
 def margin_median(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,10 +33,10 @@ def margin_median_approx(spark: SparkSession, base_dir: str, accuracy: int = 100
     return approx_quantiles(_margins(spark, base_dir), ["election_id"], "margin", [0.5], ["median"], accuracy)
 
 
-def margin_extremes(spark: SparkSession, base_dir: str, largest: int = 8, smallest: int = 7) -> DataFrame:
+def margin_extremes(spark: SparkSession, base_dir: str, largest: int = 8, smallest: int = 7, clean: DataFrame | None = None) -> DataFrame:
     """The ``largest`` highest and ``smallest`` lowest margins per election,
     ties by constituency number, flagged 'high' above 50,000 else 'tight'."""
-    m = _margins(spark, base_dir).select("election_id", "constituency_no", "constituency_name", "winner_party", "margin")
+    m = _margins(spark, base_dir, clean=clean).select("election_id", "constituency_no", "constituency_name", "winner_party", "margin")
     hi = top_n_per_group(m, ["election_id"], [F.col("margin").desc(), F.col("constituency_no").asc()], largest, "pos")
     lo = top_n_per_group(m, ["election_id"], [F.col("margin").asc(), F.col("constituency_no").asc()], smallest, "pos")
     both = hi.withColumn("side", F.lit("largest")).unionByName(lo.withColumn("side", F.lit("smallest")))

@@ -80,19 +80,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created itself in the same run.
-
-    Goes through the Hadoop file system API so it works on any shared store.
-    Callers pass only paths they generated with :func:`new_run_dir`.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def run_concurrently(tasks: dict, parallelism: int = 4) -> dict:
     """Run independent Spark actions from a few driver threads at once.
 
