@@ -12,6 +12,8 @@ only few blocks are compared word by word.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,19 +90,28 @@ def similar_blocks(docs: DataFrame, templates: dict[str, str] = TEMPLATES, thres
     """(doc_id, label, containment) for every text block of ``docs`` (doc_id,
     text) that holds at least ``threshold`` of a template's distinct words.
 
-    A block is a line, or a stretch of a long line; stretches overlap so far
-    that any passage of twice a template's length lies whole in one."""
+    A block is a text, or a stretch of a long text, whatever its line ends:
+    notices are usually wrapped. Stretches overlap so far that any passage of
+    four times a template's length lies whole in one."""
     vocabulary = sorted({w for words in templates for w in words.split()})
     least = min(needed_words(words, threshold) for words in templates)
     step = 2 * max(len(words.split()) for words in templates)
 
-    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("doc_id", F.regexp_extract_all(F.lower("line"), F.lit(WORD), 0).alias("words")).filter(F.size("words") >= least)
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - step - 1, F.lit(0)), F.lit(step))
-    blocks = lines.select("doc_id", F.explode(F.transform(starts, lambda i: F.slice("words", i + 1, 2 * step))).alias("words"))
-    known = F.array_intersect("words", F.array(*map(F.lit, vocabulary)))
+    def known(words: Column) -> Column:
+        return F.array_intersect(words, F.array(*map(F.lit, vocabulary)))
+
+    def reaches_one(held: Column) -> Column:
+        enough = [F.size(F.array_intersect(held, F.array(*map(F.lit, sorted(set(t.split())))))) >= needed_words(t, threshold) for t in templates]
+        return reduce(or_, enough)
+
+    texts = docs.select("doc_id", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words"))
+    # What a whole text lacks, its blocks lack too, so most texts are not cut.
+    # The outer function binds the known words to a name, so they are looked up once.
+    texts = texts.filter(F.exists(F.array(known(F.col("words"))), reaches_one))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 2 * step - 1, F.lit(0)), F.lit(step))
+    blocks = texts.select("doc_id", F.explode(F.transform(starts, lambda i: known(F.slice("words", i + 1, 3 * step)))).alias("words"))
     # Length: a block with fewer of the templates' words reaches no template.
-    blocks = checkpointed(blocks.select("doc_id", known.alias("words")).filter(F.size("words") >= least))
+    blocks = checkpointed(blocks.filter(F.size("words") >= least))
 
     # One count for each word of the templates comes to the driver.
     counts = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
