@@ -31,6 +31,7 @@ LEAST_CONSISTENT = 0.8
 UNITS = "mm cm m km mg g kg ml l s ms min h inch inches feet miles meters metres grams litres liters seconds minutes hours days weeks years percent dollars euros cents kmh mph"
 
 BLOCK_BYTES = 1 << 20
+MARK_BITS = 24
 
 _random = np.random.default_rng(5)
 BYTE_KEY = _random.integers(0, 1 << 64, 256, np.uint64)
@@ -113,22 +114,19 @@ def windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(good), ((total ^ (total >> np.uint64(31))) * PLACE_KEY[0])[good].view(np.int64)
 
 
-def chosen(at: np.ndarray, hashes: np.ndarray, span: int) -> np.ndarray:
-    """True for the windows that are smallest among some ``span`` neighbours.
+def window_marks(hashed: DataFrame) -> bytes:
+    """A bit for the leading bits of each window in ``hashed``, 2 MB for any number of them."""
+    marks = np.zeros(1 << MARK_BITS, bool)
+    marks[hashed.select(F.shiftrightunsigned("window", 64 - MARK_BITS).cast("int").alias("mark")).distinct().toArrow()["mark"].to_numpy()] = True
+    return np.packbits(marks).tobytes()
 
-    Any stretch of ``span`` windows that two texts share has a chosen window
-    in both (winnowing), so the others need not be joined."""
-    keep = np.zeros(len(hashes), bool)
-    if len(hashes):
-        around = np.lib.stride_tricks.sliding_window_view(np.pad(hashes, span - 1, constant_values=np.iinfo(np.int64).max), span)
-        keep[np.clip(np.arange(len(around)) - span + 1 + around.argmin(axis=1), 0, len(hashes) - 1)] = True
-    return keep
 
-
-def window_hashes(texts: DataFrame, key: str, span: int = 1) -> DataFrame:
-    """(key, window) for the template windows of ``texts`` (key, text)."""
+def window_hashes(texts: DataFrame, key: str, marks: bytes | None = None) -> DataFrame:
+    """(key, window) for the template windows of ``texts`` (key, text), without
+    those that have no bit in ``marks``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = None if marks is None else np.unpackbits(np.frombuffer(marks, np.uint8)).view(bool)
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
             lo = 0
@@ -136,9 +134,10 @@ def window_hashes(texts: DataFrame, key: str, span: int = 1) -> DataFrame:
                 hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + BLOCK_BYTES, side="right")) - 1)
                 words = template_words(data, offsets[lo : hi + 1])
                 at, found = windows(words)
-                keep = chosen(at, found, span)
-                rows = pa.array(lo + words.row[at[keep]])
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array(found[keep])], ["key", "window"])
+                if marked is not None:
+                    keep = marked[found.view(np.uint64) >> np.uint64(64 - MARK_BITS)]
+                    at, found = at[keep], found[keep]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(lo + words.row[at])), pa.array(found)], ["key", "window"])
                 lo = hi
 
     return texts.mapInArrow(cut, "key long, window long").withColumnRenamed("key", key)
@@ -178,11 +177,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     that repeat are reported once per pair of ids."""
     items = checkpointed(benchmark.select("item_id", "text").filter("text IS NOT NULL"))
     hashed = checkpointed(window_hashes(items, "item_id").distinct())
-    fewest = hashed.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).agg(F.min("n")).first()[0]
     docs = docs.select("doc_id", "text").filter("text IS NOT NULL")
-    # Half of the windows of the shortest item may be changed and it is still found.
-    span = max(1, min(6, (fewest or 1) // 2))
-    met = window_hashes(docs, "doc_id", span).join(small_side(hashed), "window")
+    # Every window of a document is looked up: an edited question may share only one.
+    met = window_hashes(docs, "doc_id", window_marks(hashed)).join(small_side(hashed), "window")
     pairs = checkpointed(met.select("doc_id", "item_id").distinct())
 
     @F.udf("struct<covered: double, consistent: double, changed_values: long>", useArrow=True)

@@ -53,3 +53,10 @@ def test_contaminated_documents(spark):
     assert sorted(r.doc_id for r in clean.collect()) == sorted(set(texts) - {d for d, _ in found})
     assert contaminated(docs.limit(0), benchmark).count() == 0
     assert contaminated(docs, benchmark.limit(0)).count() == 0
+
+
+def test_one_shared_window_is_enough(spark):
+    items = {n: prose(500 + n, 15) for n in range(60)}
+    texts = {n: " ".join([prose(n, 80), *(w if k != 7 else "edited" for k, w in enumerate(t.split())), prose(n + 60, 80)]) for n, t in items.items()}
+    found = contaminated(documents(spark, texts), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(n, n) for n in items]
