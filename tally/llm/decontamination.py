@@ -77,7 +77,8 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> Words:
 
     A word that starts with a digit is a number; points and commas between
     digits belong to it. A capitalised word is a name unless a sentence starts
-    with it. A unit counts as one only after a number."""
+    with it; names with only blanks or hyphens between them are one word, as a
+    person may have several. A unit counts as one only after a number."""
     lo, data = int(offsets[0]), data[offsets[0] : offsets[-1]]
     offsets = offsets - lo
     digit = DIGIT[data]
@@ -99,7 +100,13 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     name = capital & same & (stop[starts] == stop[before])
     unit = np.r_[False, number[:-1]] & same & np.isin(literal, UNIT_HASHES) if len(starts) else capital
     template = np.select([number, name, unit], [NUMBER, NAME, UNIT], literal)
-    return Words(row, literal, template, number | name | unit)
+    # The further names of a person are added to the first.
+    apart = np.r_[0, np.cumsum(~(BLANK[data] | (data == 45)))]
+    first = ~(name & np.r_[False, name[:-1]] & same & (apart[starts] == apart[before])) if len(starts) else capital
+    heads = np.flatnonzero(first)
+    place = np.arange(len(starts)) - np.repeat(heads, np.diff(np.r_[heads, len(starts)]))
+    literal = np.add.reduceat(literal * PLACE_KEY[place % len(PLACE_KEY)], heads) if len(heads) else literal
+    return Words(row[first], literal, template[first], (number | name | unit)[first])
 
 
 def windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -143,9 +150,50 @@ def window_hashes(texts: DataFrame, key: str, marks: bytes | None = None) -> Dat
     return texts.mapInArrow(cut, "key long, window long").withColumnRenamed("key", key)
 
 
+def aligned(a: Words, b: Words, lo: int, hi: int, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The longest chain of equal template words, in the order of both texts,
+    of words ``lo`` to ``hi`` of a and those of b, at the given ``offsets``."""
+    n = len(b.row)
+    allowed = np.zeros(hi - lo + n, bool)
+    allowed[offsets - lo + n - 1] = True
+    equal = np.array([(a.template[lo:hi] == b.template[j]) & allowed[n - 1 - j : n - 1 - j + hi - lo] for j in range(n)])
+    longest = np.zeros((n + 1, hi - lo + 1), np.int32)
+    for j in range(n):
+        longest[j + 1, 1:] = np.maximum.accumulate(np.maximum(longest[j, 1:], longest[j, :-1] + equal[j]))
+    of_a, of_b, i, j = [], [], hi - lo, n
+    while i and j and longest[j, i]:
+        if equal[j - 1, i - 1] and longest[j, i] == longest[j - 1, i - 1] + 1:
+            i, j = i - 1, j - 1
+            of_a.append(lo + i)
+            of_b.append(j)
+        elif longest[j, i] == longest[j, i - 1]:
+            i -= 1
+        else:
+            j -= 1
+    return np.array(of_a, int), np.array(of_b, int)
+
+
+def filled(a: Words, b: Words, of_a: np.ndarray, of_b: np.ndarray) -> tuple[float, float, int]:
+    """Coverage, consistency and changed values of b's words laid beside those of a."""
+    slots = b.slot[of_b]
+    old, new = b.literal[of_b[slots]], a.literal[of_a[slots]]
+    values = np.unique(old)
+    steady = sum(len(np.unique(new[old == v])) == 1 for v in values)
+    return len(of_b) / len(b.row), steady / len(values) if len(values) else 1.0, int((old != new).sum())
+
+
+def counts(covered: float, consistent: float) -> bool:
+    """True if a document with these figures holds the question."""
+    return covered >= LEAST_COVERED and consistent >= LEAST_CONSISTENT
+
+
 def compare(document: str, question: str) -> tuple[float, float, int]:
     """How much of the question's template the document covers in one place,
-    how consistently its placeholders were filled, and how many values changed."""
+    how consistently its placeholders were filled, and how many values changed.
+
+    Words may have been put in or left out between the shared windows. A place
+    has up to three times the question's words; any passage of twice its words
+    lies whole in one."""
     a, b = (template_words(*text_buffer(pa.array([t]))) for t in (document, question))
     (at_a, in_a), (at_b, in_b) = windows(a), windows(b)
     order = np.argsort(in_b, kind="stable")
@@ -155,17 +203,14 @@ def compare(document: str, question: str) -> tuple[float, float, int]:
         return 0.0, 0.0, 0
     of_a = np.repeat(at_a, many)
     of_b = at_b[order[np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)]]
-    offsets, votes = np.unique(of_a - of_b, return_counts=True)
-    offset = offsets[votes.argmax()]
-    place = np.arange(len(b.row))
-    inside = (place + offset >= 0) & (place + offset < len(a.row))
-    place = place[inside]
-    alike = a.template[place + offset] == b.template[place]
-    slots = place[alike & b.slot[place]]
-    old, new = b.literal[slots], a.literal[slots + offset]
-    values = np.unique(old)
-    steady = sum(len(np.unique(new[old == v])) == 1 for v in values)
-    return float(alike.sum() / len(b.row)), steady / len(values) if len(values) else 1.0, int((old != new).sum())
+    n, best = len(b.row), (0.0, 0.0, 0)
+    for place in np.unique(np.r_[of_a // n, of_a // n - 1, of_a // n - 2]):
+        lo, hi = max(0, int(place) * n), min(len(a.row), (int(place) + 3) * n)
+        inside = (of_a >= lo) & (of_a + WINDOW <= hi)
+        if inside.any():
+            found = filled(a, b, *aligned(a, b, lo, hi, np.unique(of_a[inside] - of_b[inside])))
+            best = max(best, found, key=lambda f: (counts(*f[:2]), *f[:2]))
+    return best
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -60,3 +60,13 @@ def test_one_shared_window_is_enough(spark):
     texts = {n: " ".join([prose(n, 80), *(w if k != 7 else "edited" for k, w in enumerate(t.split())), prose(n + 60, 80)]) for n, t in items.items()}
     found = contaminated(documents(spark, texts), spark.createDataFrame(list(items.items()), "item_id long, text string"))
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(n, n) for n in items]
+
+
+def test_values_and_insertions_of_other_lengths():
+    renamed = QUESTION.replace("Anna", "Mary Ann").replace("Paul", "Jean Luc")
+    assert compare(f"{prose(3, 100)}. {renamed}", QUESTION) == (1.0, 1.0, 3)
+    assert compare(QUESTION, renamed)[:2] == (1.0, 1.0)
+    split = QUESTION.split()
+    longer = " ".join([*split[:9], "juicy", *split[9:18], "hungry", *split[18:], "now"])
+    covered, consistent, changed = compare(f"{prose(3, 70)}. {longer} {prose(4, 90)}", QUESTION)
+    assert covered > 0.9 and consistent == 1 and changed == 0
