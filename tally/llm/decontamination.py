@@ -38,6 +38,9 @@ BYTE_KEY = _random.integers(0, 1 << 64, 256, np.uint64)
 PLACE_KEY = _random.integers(0, 1 << 64, 4096, np.uint64) | np.uint64(1)
 NUMBER, NAME, UNIT = _random.integers(0, 1 << 64, 3, np.uint64)
 
+STEP_KEY = PLACE_KEY[1]
+STEP_BACK = np.uint64(pow(int(STEP_KEY), -1, 1 << 64))
+
 _byte = np.arange(256)
 DIGIT = (_byte >= 48) & (_byte <= 57)
 UPPER = (_byte >= 65) & (_byte <= 90)
@@ -47,12 +50,14 @@ LOWERED = np.where(UPPER, _byte + 32, _byte).astype(np.uint8)
 
 
 class Words(NamedTuple):
-    """One entry per word: its row, hash, template hash, and if it is a placeholder."""
+    """One entry per word: its row, hash, template hash, if it is a placeholder,
+    and if it is a further name of the person before it."""
 
     row: np.ndarray
     literal: np.ndarray
     template: np.ndarray
     slot: np.ndarray
+    further: np.ndarray
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -72,13 +77,12 @@ def _hash_of(words: str) -> np.ndarray:
 UNIT_HASHES = _hash_of(UNITS)
 
 
-def template_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+def single_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """The words (letters and digits) of texts that lie one after the other.
 
     A word that starts with a digit is a number; points and commas between
     digits belong to it. A capitalised word is a name unless a sentence starts
-    with it; names with only blanks or hyphens between them are one word, as a
-    person may have several. A unit counts as one only after a number."""
+    with it. A unit counts as one only after a number."""
     lo, data = int(offsets[0]), data[offsets[0] : offsets[-1]]
     offsets = offsets - lo
     digit = DIGIT[data]
@@ -100,13 +104,25 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     name = capital & same & (stop[starts] == stop[before])
     unit = np.r_[False, number[:-1]] & same & np.isin(literal, UNIT_HASHES) if len(starts) else capital
     template = np.select([number, name, unit], [NUMBER, NAME, UNIT], literal)
-    # The further names of a person are added to the first.
+    # Only blanks or hyphens stand between the names of one person.
     apart = np.r_[0, np.cumsum(~(BLANK[data] | (data == 45)))]
-    first = ~(name & np.r_[False, name[:-1]] & same & (apart[starts] == apart[before])) if len(starts) else capital
-    heads = np.flatnonzero(first)
-    place = np.arange(len(starts)) - np.repeat(heads, np.diff(np.r_[heads, len(starts)]))
-    literal = np.add.reduceat(literal * PLACE_KEY[place % len(PLACE_KEY)], heads) if len(heads) else literal
-    return Words(row[first], literal, template[first], (number | name | unit)[first])
+    further = name & np.r_[False, name[:-1]] & same & (apart[starts] == apart[before]) if len(starts) else capital
+    return Words(row, literal, template, number | name | unit, further)
+
+
+def names_joined(words: Words) -> Words:
+    """The words with all names of a person as one, as people differ in their number."""
+    heads = np.flatnonzero(~words.further)
+    if not len(heads):
+        return words
+    place = np.arange(len(words.row)) - np.repeat(heads, np.diff(np.r_[heads, len(words.row)]))
+    literal = np.add.reduceat(words.literal * PLACE_KEY[place % len(PLACE_KEY)], heads)
+    return Words(words.row[heads], literal, words.template[heads], words.slot[heads], words.further[heads])
+
+
+def template_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """The words of texts that lie one after the other, names joined."""
+    return names_joined(single_words(data, offsets))
 
 
 def windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -121,6 +137,45 @@ def windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(good), ((total ^ (total >> np.uint64(31))) * PLACE_KEY[0])[good].view(np.int64)
 
 
+def runs(row: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the first word and hash of every run of ``length`` words in one text."""
+    n = len(row) - length + 1
+    if n <= 0:
+        return np.zeros(0, int), np.zeros(0, np.int64)
+    power, back = (np.cumprod(np.r_[np.uint64(1), np.full(len(row) - 1, base, np.uint64)]) for base in (STEP_KEY, STEP_BACK))
+    sums = np.r_[np.uint64(0), np.cumsum(hashes * power)]
+    total = (sums[length:] - sums[:n]) * back[:n]
+    at = np.flatnonzero(row[:n] == row[length - 1 :])
+    return at, ((total ^ (total >> np.uint64(31))) * PLACE_KEY[0])[at].view(np.int64)
+
+
+def item_hashes(items: DataFrame) -> DataFrame:
+    """(item_id, window, whole) for the template windows of ``items`` (item_id, text).
+
+    An item without a window is hashed as a whole: ``whole`` is the number of
+    its template words, or minus the number of its words as they stand. With too
+    few words that are not placeholders, only the latter tells it apart."""
+
+    def of_one(text: pa.Scalar) -> list[tuple[int, int]]:
+        single = single_words(*text_buffer(pa.array([text.as_py()])))
+        words = names_joined(single)
+        found = [(int(w), 0) for w in windows(words)[1]]
+        if found or not len(words.row):
+            return found
+        whole = [(single.row, single.literal, -1)]
+        if (~words.slot).sum() >= LEAST_LITERAL:
+            whole.append((words.row, words.template, 1))
+        return [(int(runs(row, hashes, len(row))[1][0]), sign * len(row)) for row, hashes, sign in whole]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(key, *found) for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True) for found in of_one(text)]
+            columns = zip(*rows, strict=True) if rows else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32()), strict=True)], ["item_id", "window", "whole"])
+
+    return items.mapInArrow(cut, "item_id long, window long, whole int")
+
+
 def window_marks(hashed: DataFrame) -> bytes:
     """A bit for the leading bits of each window in ``hashed``, 2 MB for any number of them."""
     marks = np.zeros(1 << MARK_BITS, bool)
@@ -128,26 +183,28 @@ def window_marks(hashed: DataFrame) -> bytes:
     return np.packbits(marks).tobytes()
 
 
-def window_hashes(texts: DataFrame, key: str, marks: bytes | None = None) -> DataFrame:
-    """(key, window) for the template windows of ``texts`` (key, text), without
-    those that have no bit in ``marks``."""
+def window_hashes(docs: DataFrame, marks: bytes, wholes: list[int]) -> DataFrame:
+    """(doc_id, window) for the template windows of ``docs`` (doc_id, text) and
+    the runs of the lengths ``wholes`` (see :func:`item_hashes`) with a bit in
+    ``marks``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = None if marks is None else np.unpackbits(np.frombuffer(marks, np.uint8)).view(bool)
+        marked = np.unpackbits(np.frombuffer(marks, np.uint8)).view(bool)
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
             lo = 0
             while lo < len(batch):
                 hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + BLOCK_BYTES, side="right")) - 1)
-                words = template_words(data, offsets[lo : hi + 1])
-                at, found = windows(words)
-                if marked is not None:
+                single = single_words(data, offsets[lo : hi + 1])
+                words = names_joined(single)
+                for whole in [0, *wholes]:
+                    row = single.row if whole < 0 else words.row
+                    at, found = runs(row, single.literal if whole < 0 else words.template, abs(whole)) if whole else windows(words)
                     keep = marked[found.view(np.uint64) >> np.uint64(64 - MARK_BITS)]
-                    at, found = at[keep], found[keep]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(lo + words.row[at])), pa.array(found)], ["key", "window"])
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(lo + row[at[keep]])), pa.array(found[keep])], ["doc_id", "window"])
                 lo = hi
 
-    return texts.mapInArrow(cut, "key long, window long").withColumnRenamed("key", key)
+    return docs.mapInArrow(cut, "doc_id long, window long")
 
 
 def aligned(a: Words, b: Words, lo: int, hi: int, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -187,15 +244,32 @@ def counts(covered: float, consistent: float) -> bool:
     return covered >= LEAST_COVERED and consistent >= LEAST_CONSISTENT
 
 
+def compare_whole(document: Words, question: Words) -> tuple[float, float, int]:
+    """Like :func:`compare`, for questions that are found only as a whole."""
+    n = len(question.row)
+    if n and np.isin(runs(document.row, document.literal, n)[1], runs(question.row, question.literal, n)[1]).any():
+        return 1.0, 1.0, 0
+    a, b = names_joined(document), names_joined(question)
+    n, best = len(b.row), (0.0, 0.0, 0)
+    if (~b.slot).sum() >= LEAST_LITERAL:
+        at, found = runs(a.row, a.template, n)
+        for start in at[np.isin(found, runs(b.row, b.template, n)[1])]:
+            best = max(best, filled(a, b, start + np.arange(n), np.arange(n)), key=lambda f: f[:2])
+    return best
+
+
 def compare(document: str, question: str) -> tuple[float, float, int]:
     """How much of the question's template the document covers in one place,
     how consistently its placeholders were filled, and how many values changed.
 
     Words may have been put in or left out between the shared windows. A place
     has up to three times the question's words; any passage of twice its words
-    lies whole in one."""
-    a, b = (template_words(*text_buffer(pa.array([t]))) for t in (document, question))
+    lies whole in one. A question without windows must be there as a whole."""
+    single = [single_words(*text_buffer(pa.array([t]))) for t in (document, question)]
+    a, b = map(names_joined, single)
     (at_a, in_a), (at_b, in_b) = windows(a), windows(b)
+    if not len(in_b):
+        return compare_whole(*single)
     order = np.argsort(in_b, kind="stable")
     low, high = (np.searchsorted(in_b[order], in_a, side=side) for side in ("left", "right"))
     many = high - low
@@ -218,13 +292,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     that holds a benchmark item.
 
     Documents (doc_id, text) and items (item_id, text) without a text match
-    nothing, nor do items of fewer words than a window. Items and documents
-    that repeat are reported once per pair of ids."""
+    nothing. Items and documents that repeat are reported once per pair of ids."""
     items = checkpointed(benchmark.select("item_id", "text").filter("text IS NOT NULL"))
-    hashed = checkpointed(window_hashes(items, "item_id").distinct())
+    hashed = checkpointed(item_hashes(items).distinct())
+    wholes = [r.whole for r in hashed.filter("whole != 0").select("whole").distinct().collect()]
     docs = docs.select("doc_id", "text").filter("text IS NOT NULL")
     # Every window of a document is looked up: an edited question may share only one.
-    met = window_hashes(docs, "doc_id", window_marks(hashed)).join(small_side(hashed), "window")
+    met = window_hashes(docs, window_marks(hashed), wholes).join(small_side(hashed), "window")
     pairs = checkpointed(met.select("doc_id", "item_id").distinct())
 
     @F.udf("struct<covered: double, consistent: double, changed_values: long>", useArrow=True)

@@ -48,7 +48,7 @@ def test_contaminated_documents(spark):
     texts |= {206: " ".join(items[4].split()[:5])}
     docs = documents(spark, [*texts.items(), (201, QUESTION)])
     found = sorted((r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect())
-    assert found == [(100, 0), (101, 1), (102, 2), (103, 3), (104, 4), (200, 7), (201, 7), (204, 0)]
+    assert found == [(100, 0), (101, 1), (102, 2), (103, 3), (104, 4), (200, 7), (201, 7), (204, 0), (205, 9)]
     clean = drop_contaminated(docs, benchmark)
     assert sorted(r.doc_id for r in clean.collect()) == sorted(set(texts) - {d for d, _ in found})
     assert contaminated(docs.limit(0), benchmark).count() == 0
@@ -70,3 +70,12 @@ def test_values_and_insertions_of_other_lengths():
     longer = " ".join([*split[:9], "juicy", *split[9:18], "hungry", *split[18:], "now"])
     covered, consistent, changed = compare(f"{prose(3, 70)}. {longer} {prose(4, 90)}", QUESTION)
     assert covered > 0.9 and consistent == 1 and changed == 0
+
+
+def test_items_without_a_window(spark):
+    dense = "Add 1 2 3 to 4 5 6 of 7 8 9 for 10 11 12"
+    items = {1: "What is 17 times 23?", 2: dense, 3: "17 + 23", 4: "?"}
+    texts = {1: f"{prose(1, 40)}. What is 17 times 23? {prose(2, 40)}", 2: "He asked Anna What is 5 times 6", 3: "what is 5 times 6", 4: f"{prose(3, 9)}\n{dense}", 5: "17 and 24, 17 23", 6: "What is 17 over 23?"}
+    found = contaminated(documents(spark, texts), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.changed_values) for r in found.collect()) == [(1, 1, 0), (3, 1, 2), (4, 2, 0), (5, 3, 0)]
+    assert compare("He asked Anna What is 17 times 23", items[1]) == (1.0, 1.0, 0)
