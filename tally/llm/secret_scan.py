@@ -33,6 +33,8 @@ LEAST_ASSIGNED = 12
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|(?:\\u[0-9A-Fa-f]{4})+|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# The same over single line ends, as encoders wrap their output.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++)+={0,2}")
 PACKED = (b"\x1f\x8b", b"x\x01", b"x\x5e", b"x\x9c", b"x\xda")
 
 # A guard against decompression bombs: a packed layer that is larger than this
@@ -86,6 +88,24 @@ def _unpacked(data: bytes) -> bytes | None:
     return None if reader.unconsumed_tail else plain
 
 
+def base64_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Where base64 may stand: in one line, over all lines of a run, and over
+    those of equal width with the line after them, as the run may begin with
+    a word of the text before it."""
+    yield from (m.span() for m in BASE64.finditer(text))
+    for m in WRAPPED.finditer(text) if "\n" in text else ():
+        yield m.span()
+        lines = [(m.start() + w.start(), m.start() + w.end()) for w in re.finditer(r"\S+", m[0])]
+        first = 0
+        for n in range(1, len(lines)):
+            if lines[n][1] - lines[n][0] != lines[first][1] - lines[first][0]:
+                if first and n - first > 1 or n == len(lines) - 1 and first:
+                    yield lines[first][0], lines[n][1]
+                first = n
+        if 0 < first < len(lines) - 1:
+            yield lines[first][0], lines[-1][1]
+
+
 def unwrap(layer: Layer) -> Iterator[Layer | None]:
     """The layers directly inside a text; None for one that is too large."""
     if "%" in layer.text:
@@ -96,8 +116,10 @@ def unwrap(layer: Layer) -> Iterator[Layer | None]:
         coded = [(*m.span(), _unescaped(m)) for m in ESCAPE.finditer(layer.text)]
         if coded:
             yield _replaced(layer, coded)
-    for m in BASE64.finditer(layer.text):
-        body = m[0].rstrip("=").translate({45: 43, 95: 47})
+    for a, b in base64_spans(layer.text):
+        body = "".join(layer.text[a:b].split()).rstrip("=").translate({45: 43, 95: 47})
+        # A single last character holds no whole byte.
+        body = body[: len(body) - (len(body) % 4 == 1)]
         try:
             data = base64.b64decode(body + "=" * (-len(body) % 4))
             if data.startswith(PACKED):
@@ -109,7 +131,6 @@ def unwrap(layer: Layer) -> Iterator[Layer | None]:
         except (binascii.Error, zlib.error, UnicodeDecodeError):
             continue
         if inner and all(c.isprintable() or c.isspace() for c in inner):
-            a, b = m.span()
             yield Layer(inner, np.full(len(inner), layer.starts[a]), np.full(len(inner), layer.ends[b - 1]))
 
 
