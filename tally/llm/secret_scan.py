@@ -29,6 +29,8 @@ ASSIGN = re.compile(r"""(?ia:(?:password|passwd|secret|token|api_?key))["']?\x20
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED = 12
+# Words that only look like base64 decode to less readable text than this.
+LEAST_READABLE = 0.75
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|(?:\\u[0-9A-Fa-f]{4})+|\\x([0-9A-Fa-f]{2})")
@@ -106,6 +108,11 @@ def base64_spans(text: str) -> Iterator[tuple[int, int]]:
             yield lines[first][0], lines[-1][1]
 
 
+def readable(text: str) -> bool:
+    """True for texts, also with some control characters or bytes of another encoding."""
+    return sum((c.isprintable() or c.isspace()) and c != "\ufffd" for c in text) >= LEAST_READABLE * len(text)
+
+
 def unwrap(layer: Layer) -> Iterator[Layer | None]:
     """The layers directly inside a text; None for one that is too large."""
     if "%" in layer.text:
@@ -122,15 +129,16 @@ def unwrap(layer: Layer) -> Iterator[Layer | None]:
         body = body[: len(body) - (len(body) % 4 == 1)]
         try:
             data = base64.b64decode(body + "=" * (-len(body) % 4))
-            if data.startswith(PACKED):
+            packed = data.startswith(PACKED)
+            if packed:
                 data = _unpacked(data)
                 if data is None:
                     yield None
                     continue
-            inner = data.decode()
-        except (binascii.Error, zlib.error, UnicodeDecodeError):
+            inner = data.decode(errors="replace")
+        except (binascii.Error, zlib.error):
             continue
-        if inner and all(c.isprintable() or c.isspace() for c in inner):
+        if inner and (packed or readable(inner)):
             yield Layer(inner, np.full(len(inner), layer.starts[a]), np.full(len(inner), layer.ends[b - 1]))
 
 
