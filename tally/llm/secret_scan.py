@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import hashlib
 import re
 import zlib
@@ -37,20 +38,30 @@ ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|(?:\\u[0-9A-Fa-f]{4})+|\\x([0-9A
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 # The same over single line ends, as encoders wrap their output.
 WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++)+={0,2}")
+# Any encoded run, as far as it may go on in the next piece.
+RUN = re.compile(r"[A-Za-z0-9+/_%\\{}-]++(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_%\\{}-]++)*+\s*+")
 PACKED = (b"\x1f\x8b", b"x\x01", b"x\x5e", b"x\x9c", b"x\xda")
 
-# A guard against decompression bombs: a packed layer that is larger than this
-# is counted in ``unread_layers`` and not scanned.
-LARGEST_LAYER = 1 << 23
+# Packed layers are inflated and scanned in pieces of so many bytes. A piece
+# begins with the end of the one before: so many characters, or all of a run
+# that may be encoded. Runs of over half a piece are read in parts and counted
+# in ``unread_layers``.
+PIECE = 1 << 23
+OVERLAP = 1 << 16
 
 
 @dataclass
 class Layer:
-    """A decoded text; character i came from starts[i] to ends[i] of the document."""
+    """A decoded text; character i came from starts[i] to ends[i] of the document.
+
+    ``further`` is true for all pieces of a layer but the first, ``cut`` for
+    the first that ends within an encoded run too long to be read whole."""
 
     text: str
     starts: np.ndarray
     ends: np.ndarray
+    further: bool = False
+    cut: bool = False
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -83,11 +94,45 @@ def _unescaped(match: re.Match) -> str:
     return units.decode("utf-16-be", errors="replace")
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """The decompressed data; None if it is larger than allowed."""
-    reader = zlib.decompressobj(wbits=47)
-    plain = reader.decompress(data, LARGEST_LAYER)
-    return None if reader.unconsumed_tail else plain
+def _inflated(data: bytes) -> Iterator[bytes]:
+    """The decompressed data in pieces, of all members that follow each other,
+    and of damaged data what stands before the damage."""
+    while data.startswith(PACKED):
+        reader = zlib.decompressobj(wbits=47)
+        piece = bytearray()
+        try:
+            while not reader.eof:
+                # Small steps, as a step that meets damage returns nothing.
+                new = reader.decompress(data, 1 << 16)
+                data = reader.unconsumed_tail
+                piece += new
+                if len(piece) >= PIECE:
+                    yield bytes(piece)
+                    piece.clear()
+                if not new and not data:
+                    break
+        except zlib.error:
+            yield bytes(piece)
+            return
+        yield bytes(piece)
+        data = reader.unused_data
+
+
+def _pieces(data: bytes) -> Iterator[tuple[str, bool]]:
+    """The text of packed data in overlapping pieces, and if a piece ends within
+    an encoded run that is too long to be taken over into the next."""
+    decoder, text = codecs.getincrementaldecoder("utf-8")(errors="replace"), ""
+    for piece in _inflated(data):
+        text += decoder.decode(piece)
+        if len(text) < PIECE:
+            continue
+        half, keep = len(text) // 2, len(text) - OVERLAP
+        for m in RUN.finditer(text, half):
+            if m.end() == len(text):
+                keep = min(keep, m.start())
+        yield text, keep == half
+        text = text[keep if keep > half else -OVERLAP:]
+    yield text + decoder.decode(b"", True), False
 
 
 def base64_spans(text: str) -> Iterator[tuple[int, int]]:
@@ -113,8 +158,8 @@ def readable(text: str) -> bool:
     return sum((c.isprintable() or c.isspace()) and c != "\ufffd" for c in text) >= LEAST_READABLE * len(text)
 
 
-def unwrap(layer: Layer) -> Iterator[Layer | None]:
-    """The layers directly inside a text; None for one that is too large."""
+def unwrap(layer: Layer) -> Iterator[Layer]:
+    """The layers directly inside a text, large packed ones in pieces."""
     if "%" in layer.text:
         coded = [(*m.span(), bytes.fromhex(m[0].replace("%", "")).decode(errors="replace")) for m in PERCENT.finditer(layer.text)]
         if coded:
@@ -129,39 +174,39 @@ def unwrap(layer: Layer) -> Iterator[Layer | None]:
         body = body[: len(body) - (len(body) % 4 == 1)]
         try:
             data = base64.b64decode(body + "=" * (-len(body) % 4))
-            packed = data.startswith(PACKED)
-            if packed:
-                data = _unpacked(data)
-                if data is None:
-                    yield None
-                    continue
-            inner = data.decode(errors="replace")
-        except (binascii.Error, zlib.error):
+        except binascii.Error:
             continue
-        if inner and (packed or readable(inner)):
-            yield Layer(inner, np.full(len(inner), layer.starts[a]), np.full(len(inner), layer.ends[b - 1]))
+        packed = data.startswith(PACKED)
+        further = told = False
+        for inner, cut in _pieces(data) if packed else [(data.decode(errors="replace"), False)]:
+            if inner and (packed or readable(inner)):
+                # All characters have the same place, which is stored once.
+                yield Layer(inner, np.broadcast_to(layer.starts[a], len(inner)), np.broadcast_to(layer.ends[b - 1], len(inner)), further, cut and not told)
+                further, told = True, told or cut
 
 
 def scan(text: str | None) -> tuple[int, int, int, str, str, int, int]:
     """Counts of the base findings by kind, digest of the base spans, all
-    spans, number of decoded layers, number of layers too large to read."""
+    spans, number of decoded layers, number of layers read only in parts."""
     text = text or ""
     base = find_secrets(text)
-    found, seen, layers, unread = set(base), {text}, 0, 0
+    found, seen, layers, unread = set(base), set(), 0, 0
     places = np.arange(len(text) + 1)
-    work = [Layer(text, places[:-1], places[1:])]
+    # The layers inside one are read before the next, so few are held at a time.
+    work = [unwrap(Layer(text, places[:-1], places[1:]))]
     while work:
-        for inner in unwrap(work.pop()):
-            if inner is None:
-                unread += 1
-                continue
-            place = (inner.text, int(inner.starts[0]), int(inner.ends[-1]))
-            if place in seen or inner.text == text:
-                continue
-            seen.add(place)
-            layers += 1
-            found |= {(int(inner.starts[a]), int(inner.ends[b - 1]), kind) for a, b, kind in find_secrets(inner.text)}
-            work.append(inner)
+        inner = next(work[-1], None)
+        if inner is None:
+            work.pop()
+            continue
+        place = (hashlib.sha256(inner.text.encode(errors="surrogatepass")).digest(), int(inner.starts[0]), int(inner.ends[-1]))
+        unread += inner.cut
+        if place in seen or inner.text == text:
+            continue
+        seen.add(place)
+        layers += not inner.further
+        found |= {(int(inner.starts[a]), int(inner.ends[b - 1]), kind) for a, b, kind in find_secrets(inner.text)}
+        work.append(unwrap(inner))
     listed = [",".join(f"{KINDS[k]}:{a}:{b}" for a, b, k in sorted(spans, key=lambda s: (s[0], s[2], s[1]))) for spans in (base, found)]
     counts = [sum(k == kind for *_, k in base) for kind in range(3)]
     return (*counts, hashlib.sha256(listed[0].encode()).hexdigest(), listed[1], layers, unread)
