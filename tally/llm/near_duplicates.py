@@ -102,11 +102,21 @@ def near_duplicates(docs: DataFrame, text: str = "text", shingle_words: int = SH
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each near-duplicate group of ``docs``: that of the smallest
-    doc_id. Of rows that share this doc_id, one stays. Rows without a doc_id go."""
-    groups = near_duplicates(docs)
-    firsts = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) == 1
-    return docs.join(firsts, "doc_id", "left_semi").select("*", first.alias("_first")).filter("_first").select(*docs.columns)
+    doc_id, or any if none has one. Rows that share a doc_id are told apart by
+    their texts."""
+    text = F.xxhash64("text")
+    prints = checkpointed(with_fingerprints(docs.select("doc_id", "text", text.alias("_text"))).drop("text"))
+    # Fingerprints stand for themselves here, as ids may be missing or repeated.
+    nodes = checkpointed(prints.select("_simhash", F.col("_simhash").alias("_id")).distinct())
+    components = connected_components(close_pairs(nodes))
+    groups = nodes.join(components, F.col("_id") == F.col("node"), "left").select("_simhash", F.coalesce("component", "_id").alias("_group"))
+    rows = checkpointed(prints.join(groups, "_simhash").select("_group", "doc_id", "_text"))
+    ids = rows.groupBy("_group").agg(F.min("doc_id").alias("_kept_id"))
+    firsts = rows.join(ids, "_group").filter(F.col("doc_id").eqNullSafe(F.col("_kept_id")))
+    kept = firsts.groupBy("_group", "_kept_id").agg(F.min("_text").alias("_kept_text")).drop("_group")
+    found = docs.withColumn("_text", text).join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text") == F.col("_kept_text")), "left_semi")
+    number = F.row_number().over(Window.partitionBy("doc_id", "_text").orderBy("_text"))
+    return found.withColumn("_number", number).filter("_number = 1").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

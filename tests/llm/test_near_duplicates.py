@@ -58,3 +58,10 @@ def test_every_close_pair_is_met(spark):
 
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, {}).limit(0)).count() == 0
+
+
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    a, b, c, d = (prose(n, 200) for n in range(70, 74))
+    rows = [(None, a), (None, a), (None, b), (1, b), (2, c), (2, d), (2, d), (3, c)]
+    kept = drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, a), (1, b), (2, c), (2, d)])
