@@ -10,10 +10,9 @@ from tally.sources.tables import (
     table_path,
     read_table,
     require_columns,
-    contest_results_stream,
-    referendum_results_stream,
 )
-from tally.sources.csv_files import RESULTS_FILE_COLUMNS, read_results_csv, read_referendum_csv
+from tally.sources.csv_files import RESULTS_FILE_COLUMNS
+from tally.sources.file_records import read_referendum_csv, read_results_csv
 
 __all__ = [
     "CONTEST_RESULTS_SCHEMA",
@@ -25,8 +24,6 @@ __all__ = [
     "table_path",
     "read_table",
     "require_columns",
-    "contest_results_stream",
-    "referendum_results_stream",
     "RESULTS_FILE_COLUMNS",
     "read_results_csv",
     "read_referendum_csv",

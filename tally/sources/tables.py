@@ -151,19 +151,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str]
     require_columns(stored, schema, path)
     df = spark.read.schema(schema).parquet(path)
     return df.select(*columns) if columns else df
-
-
-def contest_results_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """contest_results as a stream of Parquet files arriving in ``source``."""
-    reader = spark.readStream.schema(CONTEST_RESULTS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
-
-
-def referendum_results_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """referendum_results as a stream of Parquet files arriving in ``source``."""
-    reader = spark.readStream.schema(REFERENDUM_RESULTS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
