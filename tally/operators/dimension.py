@@ -48,14 +48,21 @@ def lookup(
 
     ``values`` maps dimension column -> new column name; a fact row without a
     match (or with a null key) gets ``defaults[new name]`` (null if absent).
-    The dimension must be unique in ``dim_key``, otherwise fact rows repeat.
+    A key that the dimension holds twice fails the job, as fact rows would
+    repeat. One small job counts the dimension for this and for its size.
     """
     defaults = defaults or {}
     tag = "_lk_"
     d = dim.select(
         F.col(dim_key).alias(f"{tag}key"), *[F.col(src).alias(f"{tag}{dst}") for src, dst in values.items()]
     )
-    joined = fact.join(small_side(d, max_rows), fact_key == F.col(f"{tag}key"), "left")
+    key = F.col(f"{tag}key")
+    keys = d.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    rows, most = keys.agg(F.sum("_rows"), F.max(F.when(key.isNotNull(), F.col("_rows")))).first()
+    if (most or 0) > 1:
+        raise ValueError(f"lookup table has rows with the same {dim_key}")
+    side = F.broadcast(d) if (rows or 0) <= max_rows else d
+    joined = fact.join(side, fact_key == F.col(f"{tag}key"), "left")
     out = joined
     for dst in values.values():
         v = F.col(f"{tag}{dst}")

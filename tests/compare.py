@@ -27,7 +27,7 @@ def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):

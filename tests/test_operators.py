@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tally.operators.correlation import average_ranks
+from tally.operators.dimension import lookup
 from tally.operators.ranking import global_position
 from tally.operators.upsert import VersionedTable
 from tally.session import new_run_dir
@@ -81,3 +82,12 @@ def test_an_upsert_that_stops_midway_loses_nothing(spark):
     assert _rows(spark, path) == before
     TABLE.upsert(late.withColumn("v", F.lit("b")), path)
     assert {r[2] for r in _rows(spark, path)} == {"b"}
+
+
+def test_lookup_refuses_repeated_keys(spark):
+    facts = spark.createDataFrame([(1,), (None,)], "k long")
+    dim = spark.createDataFrame([(1, "a"), (None, "x"), (None, "y")], "k long, v string")
+    got = lookup(facts, dim, F.col("k"), "k", {"v": "v"}, defaults={"v": "?"})
+    assert sorted(r.v for r in got.collect()) == ["?", "a"]
+    with pytest.raises(ValueError, match="same k"):
+        lookup(facts, dim.union(dim), F.col("k"), "k", {"v": "v"})
