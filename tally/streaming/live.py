@@ -4,8 +4,9 @@ Result lines land as Parquet files in a folder; each job reads the folder as a
 stream with the fixed all-text schema and adds every micro-batch to a table of
 versions (see ``tally.operators.upsert``):
 
-  contest feed     the contests table of ``tally.plans.merge``; the seat tally
-                   is counted from it
+  contest feed     the contests table of ``tally.plans.merge``
+  seat feed        the contests table and, after every batch, the seat tally of
+                   the elections that the batch reports
   progress feed    election, contest and time of every data line
   referendum feed  the clean referendum rows; the totals are summed from them
 
@@ -50,6 +51,15 @@ REFERENDUM_ROW_SCHEMA = StructType(
         StructField("line_id", LongType()),
     ]
 )
+SEAT_TALLY_SCHEMA = StructType(
+    [
+        StructField("election_id", LongType()),
+        StructField("winner_party", StringType()),
+        StructField("seats", LongType()),
+        StructField("version", LongType()),
+    ]
+)
+SEAT_TALLY = VersionedTable(SEAT_TALLY_SCHEMA, ["election_id", "winner_party"], ["version"])
 DATA_LINES = VersionedTable(DATA_LINE_SCHEMA, ["line_id"], ["reported_at"])
 REFERENDUM_ROWS = VersionedTable(REFERENDUM_ROW_SCHEMA, AREA_CHOICE_KEY, ["reported_at", "line_id"])
 
@@ -95,10 +105,44 @@ def start_contest_feed(
     return _start(lines, apply_batch, checkpoint_dir, "contest_feed", trigger)
 
 
-def read_seat_tally(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Seats per election and winning party, as the contests stand now."""
+def seat_tally_dir(out_dir: str) -> str:
+    return f"{out_dir}/seat_tally"
+
+
+def update_seat_tally(elections: DataFrame, out_dir: str) -> None:
+    """Count the seats of ``elections`` (election_id) anew and write the parties
+    whose number changed. A party that lost all its seats keeps a row with 0."""
+    spark = elections.sparkSession
     held = read_contest_table(spark, contests_dir(out_dir)).filter(F.col("status") == "held")
-    return held.groupBy("election_id", "winner_party").agg(F.count(F.lit(1)).alias("seats"))
+    now = held.join(elections, "election_id", "left_semi").groupBy("election_id", "winner_party").agg(F.count(F.lit(1)).alias("_seats"))
+    before = SEAT_TALLY.read(spark, seat_tally_dir(out_dir)).join(elections, "election_id", "left_semi")
+    both = now.join(before, ["election_id", "winner_party"], "full_outer").withColumn("_seats", F.coalesce("_seats", F.lit(0)))
+    changed = both.filter(~F.col("_seats").eqNullSafe(F.col("seats")))
+    version = F.coalesce("version", F.lit(0)) + 1
+    SEAT_TALLY.upsert(changed.select("election_id", "winner_party", F.col("_seats").alias("seats"), version.alias("version")), seat_tally_dir(out_dir))
+
+
+def start_seat_feed(
+    spark: SparkSession,
+    lines: DataFrame,
+    divisions: DataFrame,
+    parties: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """As :func:`start_contest_feed`, and update the seat tally with every batch."""
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_lines(contests_dir(out_dir), batch, divisions, parties)
+        update_seat_tally(batch.select("election_id").distinct(), out_dir)
+
+    return _start(lines, apply_batch, checkpoint_dir, "seat_feed", trigger)
+
+
+def read_seat_tally(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Seats per election and winning party after the latest batch."""
+    return SEAT_TALLY.read(spark, seat_tally_dir(out_dir)).filter("seats > 0").select("election_id", "winner_party", "seats")
 
 
 # ---------------------------------------------------------------------------

@@ -29,7 +29,10 @@ def test_repeated_merge_is_a_no_op(spark, odd_dir):
     raw = contests.raw_contests(spark, odd_dir)
     divisions, parties = _lookups(spark, odd_dir)
     late = raw.filter(F.col("reported_at") > F.lit(merge.DEFAULT_CUTOFF).cast("timestamp"))
+    stored = lambda: spark.read.parquet(merge.CONTEST_TABLE.current(spark, table)).count()
+    before = stored()
     merge.merge_lines(table, late, divisions, parties)
+    assert stored() == before
     assert_same_rows(merge.read_clean_contests(spark, table), first, key=contests.CONTEST_KEY)
 
 
@@ -51,9 +54,11 @@ def test_a_merge_writes_only_what_its_lines_report(spark, odd_dir):
     divisions, parties = _lookups(spark, odd_dir)
     table = new_run_dir(spark, "merge-touched")
     merge.merge_lines(table, raw, divisions, parties)
-    before = set(spark.read.parquet(table).inputFiles())
-    some = raw.filter(F.col("election_id") == 1000).limit(20)
+    table_files = lambda: set(spark.read.parquet(merge.CONTEST_TABLE.current(spark, table)).inputFiles())
+    before = table_files()
+    later = (F.col("reported_at") + F.expr("INTERVAL 1000 DAYS")).alias("reported_at")
+    some = raw.filter(F.col("election_id") == 1000).withColumn("reported_at", later).limit(20)
     merge.merge_lines(table, some, divisions, parties)
-    after = set(spark.read.parquet(table).inputFiles())
+    after = table_files()
     assert before < after
     assert spark.read.parquet(*(after - before)).count() <= 20

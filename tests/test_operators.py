@@ -62,11 +62,24 @@ def test_upsert_latest_wins_and_is_idempotent(spark):
     want = [(1, 1, "a2", "held"), (1, 2, "b", "held"), (1, 3, "d", "held"), (2, 1, "c", "gone")]
     assert _rows(spark, path) == want
     # the same rows again, and an older report, change nothing
+    stored = lambda: spark.read.parquet(TABLE.current(spark, path)).count()
+    assert stored() == 6
     TABLE.upsert(update, path)
     TABLE.upsert(first, path)
-    assert _rows(spark, path) == want
-    TABLE.compact(spark, path, f"{path}-new")
-    assert _rows(spark, f"{path}-new") == want and spark.read.parquet(f"{path}-new").count() == 4
+    assert _rows(spark, path) == want and stored() == 6
+    TABLE.compact(spark, path)
+    assert _rows(spark, path) == want and stored() == 4
+
+
+def test_reading_a_table_needs_no_shuffle(spark):
+    path = new_run_dir(spark, "upsert-plan")
+    rows = spark.range(100).select(F.lit(1).cast("long").alias("part"), F.col("id").alias("k"), F.lit("a").alias("v"), F.lit("held").alias("status"), F.lit(T).alias("at"))
+    for hours in range(12):
+        TABLE.upsert(rows.withColumn("at", F.lit(T + dt.timedelta(hours=hours))), path)
+    # Many upserts have started a new generation by themselves.
+    assert TABLE.current(spark, path) > f"{path}/000001"
+    read = TABLE.read(spark, path)
+    assert read.count() == 100 and "Exchange" not in read._jdf.queryExecution().executedPlan().toString()
 
 
 def test_an_upsert_that_stops_midway_loses_nothing(spark):
