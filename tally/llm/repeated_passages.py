@@ -193,9 +193,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return kept(found[0].union(found[1]).union(found[2]).groupBy("doc_id", "tie").agg(F.collect_list("span").alias("spans")), "spans")
 
 
-def _cut(text: bytes, spans: list) -> dict:
+def _cut(text: bytes | None, starts: list[int] | None, ends: list[int] | None) -> dict | None:
+    if text is None:
+        return None
     joined, kept, end = [], [], 0
-    for start, stop in sorted((s["start"], s["end"]) for s in spans or []):
+    for start, stop in sorted(zip(starts, ends)):
         if joined and start <= end:
             end = joined[-1]["end"] = max(end, stop)
         else:
@@ -226,8 +228,11 @@ def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     finally:
         spark.conf.set(CLEANUP, before)
     cut = F.udf(_cut, "struct<removed: array<struct<start: long, end: long>>, kept: binary>", useArrow=True)
-    found = rows.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_tie") == F.col("_in")), "left").withColumn("_cut", cut("_bytes", "_spans"))
-    return found.select(*docs.columns, "_cut.*")
+    found = rows.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_tie") == F.col("_in")), "left")
+    # Only texts that lose something are cut.
+    found = found.withColumn("_cut", cut(F.when(F.col("_spans").isNotNull(), F.col("_bytes")), "_spans.start", "_spans.end"))
+    whole = F.expr("CAST(array() AS array<struct<start: bigint, end: bigint>>)")
+    return found.select(*docs.columns, F.coalesce("_cut.removed", whole).alias("removed"), F.coalesce("_cut.kept", "_bytes").alias("kept"))
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
