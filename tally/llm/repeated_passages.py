@@ -27,7 +27,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.common import table
@@ -150,47 +150,73 @@ def _blocks(data: np.ndarray, opened: np.ndarray) -> Iterator[tuple[pa.Array, ..
         yield _longs(core), _longs(_whole(levels, at[starts], at[ends - 1])), _longs(at[starts] + offset), _longs(ends - starts), single
 
 
-def _place() -> F.Column:
+def _place() -> Column:
     return F.struct("doc_id", "tie", "at")
 
 
-def _again(rows: DataFrame, key: str) -> DataFrame:
+class _Steps:
+    """Written steps of one run. What a step is made from can be removed, and a
+    side that is read back can be joined to a key with very many rows, which
+    Spark then splits over tasks."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.folder, self.count = spark, new_run_dir(spark, "passages"), 0
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        self.count += 1
+        rows.write.parquet(f"{self.folder}/{self.count}")
+        return self.spark.read.parquet(f"{self.folder}/{self.count}")
+
+    def remove(self, number: int) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{number}")
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _again(steps: _Steps, rows: DataFrame, key: str) -> DataFrame:
     """Add ``again``: the key of the row also stands at an earlier place."""
     firsts = rows.groupBy(F.col(key).alias("_key")).agg(F.min(_place()).alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    joined = rows.join(firsts.filter("_rows > 1").drop("_rows"), F.col(key) == F.col("_key"), "left")
+    joined = rows.join(steps.keep(firsts.filter("_rows > 1").drop("_rows")), F.col(key) == F.col("_key"), "left")
     return joined.withColumn("again", F.coalesce(F.col("_first") < _place(), F.lit(False))).drop("_key", "_first")
 
 
-def _shared(rows: DataFrame) -> DataFrame:
+def _shared(steps: _Steps, rows: DataFrame) -> DataFrame:
     """The rows that are not alone in their bucket, and whether it is mixed."""
     buckets = rows.groupBy(F.col("bucket").alias("_key")).agg(F.min("whole").alias("_least"), F.max("whole").alias("_most"), F.count(F.lit(1)).alias("_rows"))
-    buckets = buckets.filter("_rows > 1").select("_key", (F.col("_least") != F.col("_most")).alias("mixed"))
+    buckets = steps.keep(buckets.filter("_rows > 1").select("_key", (F.col("_least") != F.col("_most")).alias("mixed")))
     return rows.join(buckets, F.col("bucket") == F.col("_key")).drop("_key", "bucket")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, tie and ``spans`` (start, end), in bytes and end exclusive: all
     stretches of ``docs`` (doc_id, tie, text as bytes) that stand earlier."""
-    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "passages")
-
-    def kept(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    steps = _Steps(docs.sparkSession)
+
+    def compared(rows: DataFrame, *more: Column) -> DataFrame:
+        """The rows that share a bucket, with ``again`` and ``opened``: the
+        stretches of the row have to be looked at more closely."""
+        before = steps.count
+        shared = steps.keep(_shared(steps, rows))
+        opened = (F.col("mixed") & ~F.col("again")).alias("opened")
+        found = steps.keep(_again(steps, shared, "whole").select("doc_id", "tie", "at", "n", "again", opened, *more))
+        for number in range(before + 1, steps.count):
+            steps.remove(number)
+        return found
 
     columns = "bucket long, whole long, at long, n long"
-    sampled = kept(_shared(_per_text(docs, _sampled, columns)), "samples")
-    sampled = kept(_again(sampled, "whole").drop("whole"), "compared_samples")
+    sampled = compared(_per_text(docs, _sampled, columns))
 
-    opened = sampled.filter("mixed AND NOT again").groupBy(F.col("doc_id").alias("_id"), F.col("tie").alias("_tie")).agg(F.collect_list("at").alias("opened"))
+    opened = sampled.filter("opened").groupBy(F.col("doc_id").alias("_id"), F.col("tie").alias("_tie")).agg(F.collect_list("at").alias("opened"))
     edged = docs.join(opened, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("tie") == F.col("_tie"))).select("doc_id", "tie", "text", "opened")
-    blocks = kept(_per_text(edged, _blocks, f"{columns}, single array<long>"), "blocks")
-    blocks = kept(_again(_shared(blocks), "whole").drop("whole"), "compared_blocks")
+    blocks = steps.keep(_per_text(edged, _blocks, f"{columns}, single array<long>"))
+    written = steps.count
+    blocks = compared(blocks, F.when(F.col("mixed") & ~F.col("again"), F.col("single")).alias("single"))
+    steps.remove(written)
 
-    single = blocks.filter("mixed AND NOT again").select("doc_id", "tie", "at", F.posexplode("single").alias("_more", "stretch"))
-    single = kept(single.select("doc_id", "tie", (F.col("at") + F.col("_more")).alias("at"), F.lit(1).cast("long").alias("n"), "stretch"), "single")
+    single = blocks.filter("opened").select("doc_id", "tie", "at", F.posexplode("single").alias("_more", "stretch"))
+    single = steps.keep(single.select("doc_id", "tie", (F.col("at") + F.col("_more")).alias("at"), F.lit(1).cast("long").alias("n"), "stretch"))
 
-    found = [rows.filter("again").select("doc_id", "tie", F.struct(F.col("at").alias("start"), (F.col("at") + F.col("n") + LENGTH - 1).alias("end")).alias("span")) for rows in (sampled, blocks, _again(single, "stretch"))]
-    return kept(found[0].union(found[1]).union(found[2]).groupBy("doc_id", "tie").agg(F.collect_list("span").alias("spans")), "spans")
+    found = [rows.filter("again").select("doc_id", "tie", F.struct(F.col("at").alias("start"), (F.col("at") + F.col("n") + LENGTH - 1).alias("end")).alias("span")) for rows in (sampled, blocks, _again(steps, single, "stretch"))]
+    return steps.keep(found[0].union(found[1]).union(found[2]).groupBy("doc_id", "tie").agg(F.collect_list("span").alias("spans")))
 
 
 def _cut(text: bytes | None, starts: list[int] | None, ends: list[int] | None) -> dict | None:
