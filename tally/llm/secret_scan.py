@@ -17,6 +17,8 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
+from urllib.parse import unquote_to_bytes
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +32,9 @@ ASSIGN = re.compile(r"""(?ia:(?:password|passwd|secret|token|api_?key))["']?\x20
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED = 12
-# Words that only look like base64 decode to less readable text than this.
-LEAST_READABLE = 0.75
+# Every secret and every further layer has as many ASCII characters in a row.
+# Words that only look like base64 hardly ever decode to such data.
+ASCII_RUN = re.compile(rb"[\x20-\x7e\r\n\t]{16}")
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|(?:\\u[0-9A-Fa-f]{4})+|\\x([0-9A-Fa-f]{2})")
@@ -41,6 +44,12 @@ WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*\r?\n[
 # Any encoded run, as far as it may go on in the next piece.
 RUN = re.compile(r"[A-Za-z0-9+/_%\\{}-]++(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_%\\{}-]++)*+\s*+")
 PACKED = (b"\x1f\x8b", b"x\x01", b"x\x5e", b"x\x9c", b"x\xda")
+# Packed bytes in percent-encoding or with backslashes. What needs no escape
+# stands for itself, so the end is not marked; unpacking finds it.
+PERCENT_PACKED = re.compile(r"(?i:%1f%8b|(?:x|%78)(?:%01|%5e|%9c|%da))[\w%.~/+-]*", re.ASCII)
+ESCAPED_PACKED = re.compile(r"(?i:\\x1f\\x8b|(?:x|\\x78)(?:\\x01|\\x5e|\\x9c|\\xda))[\x20-\x7e]*")
+ESCAPED_BYTE = re.compile(rb"\\(?:x([0-9A-Fa-f]{2})|([abfnrtv0\\'\"]))")
+ESCAPED_NAMES = dict(zip(b"abfnrtv0\\'\"", b"\a\b\f\n\r\t\v\0\\'\""))
 
 # Packed layers are inflated and scanned in pieces of so many bytes. A piece
 # begins with the end of the one before: so many characters, or all of a run
@@ -94,35 +103,46 @@ def _unescaped(match: re.Match) -> str:
     return units.decode("utf-16-be", errors="replace")
 
 
-def _inflated(data: bytes) -> Iterator[bytes]:
-    """The decompressed data in pieces, of all members that follow each other,
+def _inflated(source: Iterator[bytes]) -> Iterator[bytes]:
+    """Packed data decompressed, in pieces: all members that follow each other,
     and of damaged data what stands before the damage."""
-    while data.startswith(PACKED):
-        reader = zlib.decompressobj(wbits=47)
-        piece = bytearray()
+    reader, data, piece = zlib.decompressobj(wbits=47), next(source, b""), bytearray()
+    while True:
         try:
-            while not reader.eof:
-                # Small steps, as a step that meets damage returns nothing.
-                new = reader.decompress(data, 1 << 16)
-                data = reader.unconsumed_tail
-                piece += new
-                if len(piece) >= PIECE:
-                    yield bytes(piece)
-                    piece.clear()
-                if not new and not data:
-                    break
+            # Small steps, as a step that meets damage returns nothing.
+            new = reader.decompress(data, 1 << 16)
         except zlib.error:
+            break
+        data = reader.unconsumed_tail
+        piece += new
+        if len(piece) >= PIECE:
             yield bytes(piece)
-            return
-        yield bytes(piece)
-        data = reader.unused_data
+            piece.clear()
+        if reader.eof:
+            data = reader.unused_data or next(source, b"")
+            if not data.startswith(PACKED):
+                break
+            reader = zlib.decompressobj(wbits=47)
+        elif not new and not data and not (data := next(source, b"")):
+            break
+    yield bytes(piece)
+
+
+def _unpacked(source: Iterator[bytes]) -> Iterator[bytes]:
+    """The data in pieces, decompressed until it is packed no more or until it
+    unpacks to what was there before."""
+    seen = set()
+    while (first := next(source, b"")).startswith(PACKED) and first not in seen:
+        seen.add(first)
+        source = _inflated(chain([first], source))
+    return chain([first], source)
 
 
 def _pieces(data: bytes) -> Iterator[tuple[str, bool]]:
     """The text of packed data in overlapping pieces, and if a piece ends within
     an encoded run that is too long to be taken over into the next."""
     decoder, text = codecs.getincrementaldecoder("utf-8")(errors="replace"), ""
-    for piece in _inflated(data):
+    for piece in _unpacked(iter([data])):
         text += decoder.decode(piece)
         if len(text) < PIECE:
             continue
@@ -153,9 +173,20 @@ def base64_spans(text: str) -> Iterator[tuple[int, int]]:
             yield lines[first][0], lines[-1][1]
 
 
-def readable(text: str) -> bool:
-    """True for texts, also with some control characters or bytes of another encoding."""
-    return sum((c.isprintable() or c.isspace()) and c != "\ufffd" for c in text) >= LEAST_READABLE * len(text)
+def _coded_bytes(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """(start, end, data) of what may be bytes written as text."""
+    for m in PERCENT_PACKED.finditer(text) if "%" in text else ():
+        yield *m.span(), unquote_to_bytes(m[0])
+    for m in ESCAPED_PACKED.finditer(text) if "\\x" in text else ():
+        yield *m.span(), ESCAPED_BYTE.sub(lambda e: bytes([int(e[1], 16) if e[1] else ESCAPED_NAMES[e[2][0]]]), m[0].encode())
+    for a, b in base64_spans(text):
+        body = "".join(text[a:b].split()).rstrip("=").translate({45: 43, 95: 47})
+        # A single last character holds no whole byte.
+        body = body[: len(body) - (len(body) % 4 == 1)]
+        try:
+            yield a, b, base64.b64decode(body + "=" * (-len(body) % 4))
+        except binascii.Error:
+            continue
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
@@ -168,18 +199,11 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
         coded = [(*m.span(), _unescaped(m)) for m in ESCAPE.finditer(layer.text)]
         if coded:
             yield _replaced(layer, coded)
-    for a, b in base64_spans(layer.text):
-        body = "".join(layer.text[a:b].split()).rstrip("=").translate({45: 43, 95: 47})
-        # A single last character holds no whole byte.
-        body = body[: len(body) - (len(body) % 4 == 1)]
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4))
-        except binascii.Error:
-            continue
+    for a, b, data in _coded_bytes(layer.text):
         packed = data.startswith(PACKED)
         further = told = False
-        for inner, cut in _pieces(data) if packed else [(data.decode(errors="replace"), False)]:
-            if inner and (packed or readable(inner)):
+        for inner, cut in _pieces(data) if packed else [(data.decode(errors="replace"), False)] if ASCII_RUN.search(data) else ():
+            if inner:
                 # All characters have the same place, which is stored once.
                 yield Layer(inner, np.broadcast_to(layer.starts[a], len(inner)), np.broadcast_to(layer.ends[b - 1], len(inner)), further, cut and not told)
                 further, told = True, told or cut
