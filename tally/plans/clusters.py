@@ -2,9 +2,9 @@
 k-means cost per k, labels, and per-cluster profiles and party counts.
 
 The standardised frame is built once and cached for the k sweep. Labels come
-from Spark's k-means followed by Lloyd steps (assign to nearest centre,
-recompute centre means) until no row changes cluster, so every row ends up
-nearest to the mean of its own cluster. Centres are k x 6 numbers; they are
+from starting centres that the rows' keys decide, followed by Lloyd steps (assign
+to nearest centre, recompute centre means) until the centres have settled, so
+every row ends up nearest to the mean of its own cluster. Centres are k x 6 numbers; they are
 the only values brought to the driver.
 """
 
@@ -85,9 +85,14 @@ def kmeans_cost_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, StructType([StructField("k", IntegerType()), StructField("cost", DoubleType())]))
 
 
+def _distances(centres: list[list[float]]) -> list[Column]:
+    """The squared Euclidean distance of a row from each centre."""
+    return [functools.reduce(lambda a, b: a + b, [(F.col(z) - F.lit(c[i])) ** 2 for i, z in enumerate(Z)]) for c in centres]
+
+
 def _nearest(centres: list[list[float]]) -> Column:
-    """Index of the nearest centre (squared Euclidean) as a column expression."""
-    dists = [functools.reduce(lambda a, b: a + b, [(F.col(z) - F.lit(c[i])) ** 2 for i, z in enumerate(Z)]) for c in centres]
+    """Index of the nearest centre as a column expression."""
+    dists = _distances(centres)
     best = F.lit(0)
     best_d = dists[0]
     for j in range(1, len(dists)):
@@ -98,29 +103,54 @@ def _nearest(centres: list[list[float]]) -> Column:
 
 
 def _means(rows: DataFrame, centres: list[list[float]]) -> list[list[float]]:
-    """The mean of the rows nearest to each centre that has any."""
-    found = rows.groupBy(_nearest(centres).alias("cluster")).agg(*[F.avg(z).alias(z) for z in Z]).collect()
-    return [[r[z] for z in Z] for r in sorted(found, key=lambda r: r["cluster"])]
+    """The mean of the rows nearest to each centre that has any, as one row of
+    sums, which every task adds up for itself."""
+    near = rows.withColumn("_near", _nearest(centres))
+    found = near.agg(*[F.avg(F.when(F.col("_near") == c, F.col(z))).alias(f"{z}_{c}") for c in range(len(centres)) for z in Z]).first()
+    return [[found[f"{z}_{c}"] for z in Z] for c in range(len(centres)) if found[f"{Z[0]}_{c}"] is not None]
+
+
+def _starting_centres(rows: DataFrame, k: int) -> list[list[float]]:
+    """``k`` rows far from each other, or all distinct ones if there are fewer.
+
+    As in k-means++, a row becomes the next centre with a chance proportional
+    to its squared distance from the nearest one so far. The chance is drawn
+    from a hash of the row's key, so partitioning makes no difference."""
+    centres: list[list[float]] = []
+    for number in range(k):
+        chance = (F.shiftrightunsigned(F.xxhash64(F.lit(SEED), F.lit(number), *CONTEST_KEY), 11) + 1) / F.lit(float((1 << 53) + 1))
+        away = F.least(*_distances(centres), F.lit(float("inf"))) if centres else F.lit(1.0)
+        place = F.struct((-F.log(chance) / away).alias("wait"), *CONTEST_KEY)
+        chosen = rows.filter(away > 0).agg(F.min_by(F.array(*Z), place).alias("centre")).first()
+        if chosen.centre is None:
+            break
+        centres.append(chosen.centre)
+    return centres
+
+
+def cluster_rows(rows: DataFrame, k: int = 3) -> DataFrame:
+    """Cluster 0..k-1 of every standardised row (k-means).
+
+    Lloyd steps go on until the centres have settled, so every row ends in the
+    cluster of its nearest centre. A step is one aggregate; only the centres
+    change between steps. A centre without rows goes."""
+    centres, moved = _starting_centres(rows, k), float("inf")
+    while moved > SETTLED:
+        means = _means(rows, centres) if centres else []
+        gone = len(means) < len(centres)
+        moved = float("inf") if gone else max((abs(a - b) for m, c in zip(means, centres) for a, b in zip(m, c)), default=0.0)
+        centres = means
+    return checkpointed(rows.select(*CONTEST_KEY, (_nearest(centres) if centres else F.lit(0)).cast("int").alias("cluster")))
 
 
 def kmeans_cluster_labels(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    """Cluster 0..k-1 of every clustering row (k-means, seed 42).
-
-    After the fit, Lloyd steps go on until the centres have settled, so every
-    row ends in the cluster of its nearest centre. A step is one aggregate;
-    only the centres change between steps. A centre without rows goes."""
-    vec = _vectors(spark, base_dir).cache()
+    """The socio-economic cluster of every clustering row."""
+    rows = checkpointed(cluster_training_set(spark, base_dir).select(*CONTEST_KEY, *FEATURES))
+    rows = standardize(rows, FEATURES).cache()
     try:
-        model = KMeans(k=k, seed=SEED, maxIter=MAX_ROUNDS, featuresCol="features").fit(vec)
-        centres, moved = [c.tolist() for c in model.clusterCenters()], float("inf")
-        while moved > SETTLED:
-            means = _means(vec, centres)
-            gone = len(means) < len(centres)
-            moved = float("inf") if gone else max((abs(a - b) for m, c in zip(means, centres) for a, b in zip(m, c)), default=0.0)
-            centres = means
-        return checkpointed(vec.select(*CONTEST_KEY, _nearest(centres).cast("int").alias("cluster")))
+        return cluster_rows(rows, k)
     finally:
-        vec.unpersist()
+        rows.unpersist()
 
 
 def _labelled_rows(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
