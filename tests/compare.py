@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["contest_results", "referendum_results", "elections", "divisions", "parties"]
@@ -29,6 +30,8 @@ def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None or v is pd.NA:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm_value(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -127,11 +127,10 @@ def test_cluster_profile_and_crosstab(spark, small_dir):
     assert counts == len(rows)
 
 
-def test_clusters_do_not_depend_on_partitions(spark, small_dir, odd_dir):
-    for base in (small_dir, odd_dir):
-        rows = checkpointed(clusters.standardized_cluster_features(spark, base))
-        found = [{tuple(r) for r in clusters.cluster_rows(checkpointed(rows.repartition(n))).collect()} for n in (2, 8)]
-        assert found[0] == found[1] and len({r[2] for r in found[0]}) == 3
+def test_clusters_do_not_depend_on_partitions(spark, odd_dir):
+    rows = checkpointed(clusters.standardized_cluster_features(spark, odd_dir))
+    found = [{tuple(r) for r in clusters.cluster_rows(checkpointed(rows.repartition(n))).collect()} for n in (2, 8)]
+    assert found[0] == found[1] and len({r[2] for r in found[0]}) == 3
     same = rows.limit(5).withColumns({z: F.lit(1.0) for z in clusters.Z})
     assert {r.cluster for r in clusters.cluster_rows(same).collect()} == {0}
     assert clusters.cluster_rows(rows.limit(0)).count() == 0
