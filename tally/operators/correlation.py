@@ -14,7 +14,10 @@ from __future__ import annotations
 
 import functools
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +26,9 @@ from tally.functions.stats import t_pvalue
 from tally.operators.dimension import measured_side
 from tally.session import checkpointed
 
+# Features whose correlation matrix has a smaller eigenvalue depend on each other.
+LEAST_EIGENVALUE = 1e-10
+
 
 def _r(x: Column) -> Column:
     """NaN (0/0 for a constant column) -> null, and clamp rounding overshoot."""
@@ -192,6 +198,40 @@ def ols_line(df: DataFrame, group: list[str], x: str, y: str) -> DataFrame:
     )
 
 
+def within_group_ols(df: DataFrame, group: list[str], features: list[str], target: str) -> DataFrame:
+    """Least-squares coefficients of ``features`` for ``target``, with a constant
+    of its own for every group: (feature, coefficient, std_error, n).
+
+    Only rows with all values count. Sums of products around each group's means
+    are all that is needed; they are combined map-side, and one row of them is
+    solved at the end. If the coefficients are not unique they are null, and so
+    is a standard error without degrees of freedom."""
+    names = [*features, target]
+    pairs = list(itertools.combinations_with_replacement(range(len(names)), 2))
+    values = [F.col(c).cast("double") for c in names]
+    around = [(F.covar_pop(values[i], values[j]) * F.count(F.lit(1))).alias(f"_{i}_{j}") for i, j in pairs]
+    per_group = df.filter(all_present(names)).groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), *around)
+    sums = per_group.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_n"), F.count(F.lit(1)).alias("_groups"), *[F.coalesce(F.sum(f"_{i}_{j}"), F.lit(0.0)).alias(f"_{i}_{j}") for i, j in pairs])
+
+    def solve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.to_dict("records"):
+                square = np.array([[row[f"_{min(i, j)}_{max(i, j)}"] for j in range(len(names))] for i in range(len(names))])
+                scale = np.sqrt(np.diag(square)[:-1])
+                found, errors = [None] * len(features), [None] * len(features)
+                scaled = square[:-1, :-1] / np.outer(scale, scale) if (scale > 0).all() else np.zeros((1, 1))
+                if np.linalg.eigvalsh(scaled)[0] > LEAST_EIGENVALUE:
+                    inverse = np.linalg.inv(scaled) / np.outer(scale, scale)
+                    found = inverse @ square[:-1, -1]
+                    free = row["_n"] - row["_groups"] - len(features)
+                    if free >= 1:
+                        rest = max(0.0, square[-1, -1] - found @ square[:-1, -1])
+                        errors = np.sqrt(rest / free * np.diag(inverse))
+                yield pd.DataFrame({"feature": features, "coefficient": found, "std_error": errors, "n": int(row["_n"])})
+
+    return sums.mapInPandas(solve, "feature string, coefficient double, std_error double, n long")
+
+
 def line_grid(lines: DataFrame, group: list[str], points: int = 100) -> DataFrame:
     """Evaluate each fitted line on ``points`` evenly spaced x from x_min to x_max."""
     ok = lines.filter(F.col("slope").isNotNull())

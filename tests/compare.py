@@ -28,7 +28,7 @@ def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None or v is pd.NA:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, (list, np.ndarray)):
         return tuple(_norm_value(x) for x in v)
