@@ -55,22 +55,25 @@ def corr_matrix_long(df: DataFrame, group: list[str], features: list[str]) -> Da
     Only rows with all features non-null count (n). r is null when n < 2 or a
     feature is constant; the diagonal of a non-constant feature is exactly 1.
 
-    Each row becomes one (x, y) row per unordered pair, which the map side
-    aggregates at once. The aggregates update means and deviations step by
-    step, so features with a large mean and a small spread keep their digits.
+    One row of sums per group holds all pairs, so rows are read once and never
+    multiplied. The aggregates update means and deviations step by step, so
+    features with a large mean and a small spread keep their digits.
     """
-    complete = df.filter(all_present(features))
-    pairs = [
-        F.struct(F.lit(a).alias("feature_x"), F.lit(b).alias("feature_y"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a, b in itertools.combinations_with_replacement(features, 2)
-    ]
-    each = complete.select(*group, F.inline(F.array(*pairs))).groupBy(*group, "feature_x", "feature_y")
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    found = each.agg(F.count(F.lit(1)).alias("n"), F.when(varies, _r(pearson("x", "y"))).alias("r"))
-    same = F.col("feature_x") == F.col("feature_y")
-    r = F.when(same & F.col("r").isNotNull(), 1.0).otherwise(F.col("r"))
-    found = found.select(*group, "feature_x", "feature_y", "n", r.alias("r"))
-    return found.union(found.filter(~same).select(*group, "feature_y", "feature_x", "n", "r"))
+    value = {f: F.col(f).cast("double") for f in features}
+    of_each = [a for f in features for a in ((F.min(value[f]) < F.max(value[f])).alias(f"_varies_{f}"), F.stddev_samp(value[f]).alias(f"_sd_{f}"))]
+    together = {(a, b): f"_cov_{a}_{b}" for a, b in itertools.combinations(features, 2)}
+    sums = df.filter(all_present(features)).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n"), *of_each, *[F.covar_samp(value[a], value[b]).alias(name) for (a, b), name in together.items()]
+    )
+
+    def r(a: str, b: str) -> Column:
+        if a == b:
+            return F.when(F.col(f"_varies_{a}"), 1.0)
+        name = together.get((a, b)) or together[b, a]
+        return F.when(F.col(f"_varies_{a}") & F.col(f"_varies_{b}"), _r(F.try_divide(F.col(name), F.col(f"_sd_{a}") * F.col(f"_sd_{b}"))))
+
+    cells = [F.struct(F.lit(a).alias("feature_x"), F.lit(b).alias("feature_y"), "n", r(a, b).alias("r")) for a, b in itertools.product(features, features)]
+    return sums.select(*group, F.inline(F.array(*cells)))
 
 
 def average_ranks(long_df: DataFrame, group: list[str], value: str, rank_name: str = "rank") -> DataFrame:
@@ -99,7 +102,7 @@ def average_ranks(long_df: DataFrame, group: list[str], value: str, rank_name: s
     )
 
 
-def spearman_matrix_long(df: DataFrame, group: list[str], key: list[str], features: list[str]) -> DataFrame:
+def spearman_matrix_long(df: DataFrame, group: list[str], features: list[str]) -> DataFrame:
     """Spearman rank correlation for every ordered pair of features per group.
 
     Rows with all features non-null count; each feature is replaced by its
@@ -110,16 +113,16 @@ def spearman_matrix_long(df: DataFrame, group: list[str], key: list[str], featur
     # the rows, so they are checkpointed once (to the shared checkpoint
     # folder): the upstream plan runs once, and a lost executor recomputes
     # from the checkpoint, not from the raw input.
-    complete = checkpointed(df.filter(all_present(features)).select(*group, *key, *features))
-    longv = complete.select(
-        *group,
-        *key,
-        F.explode(F.array(*[F.struct(F.lit(f).alias("_f"), F.col(f).cast("double").alias("_v")) for f in features])).alias("s"),
-    ).select(*group, *key, "s._f", "s._v")
-    ranks = average_ranks(longv, group + ["_f"], "_v", "_rank")
-    ranked_long = longv.join(ranks, group + ["_f", "_v"], "inner")
-    wide = ranked_long.groupBy(*group, *key).pivot("_f", features).agg(F.first("_rank"))
-    return corr_matrix_long(wide, group, features)
+    complete = checkpointed(df.filter(all_present(features)).select(*group, *features))
+    values = F.array(*[F.struct(F.lit(f).alias("_f"), F.col(f).cast("double").alias("_v")) for f in features])
+    ranks = checkpointed(average_ranks(complete.select(*group, F.inline(values)), group + ["_f"], "_v", "_rank"))
+    # One join per feature keeps a row whole; ranks of few values are broadcast.
+    ranked = complete
+    for f in features:
+        of_one = ranks.filter(F.col("_f") == f).select(*[F.col(g).alias(f"_g_{g}") for g in group], "_v", F.col("_rank").alias(f"_rank_{f}"))
+        same = [F.col(g) == F.col(f"_g_{g}") for g in group]
+        ranked = ranked.join(measured_side(of_one), [*same, F.col(f).cast("double") == F.col("_v")]).drop("_v", *[f"_g_{g}" for g in group])
+    return corr_matrix_long(ranked.select(*group, *[F.col(f"_rank_{f}").alias(f) for f in features]), group, features)
 
 
 def point_biserial(df: DataFrame, group: list[str], feature: str, flags: dict[str, Column], label: str = "party") -> DataFrame:
