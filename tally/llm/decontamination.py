@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.byte_cnn import text_buffer
@@ -184,7 +184,7 @@ def window_marks(hashed: DataFrame) -> bytes:
 
 
 def window_hashes(docs: DataFrame, marks: bytes, wholes: list[int]) -> DataFrame:
-    """(doc_id, window) for the template windows of ``docs`` (doc_id, text) and
+    """(row, window) for the template windows of ``docs`` (row, text) and
     the runs of the lengths ``wholes`` (see :func:`item_hashes`) with a bit in
     ``marks``."""
 
@@ -201,10 +201,10 @@ def window_hashes(docs: DataFrame, marks: bytes, wholes: list[int]) -> DataFrame
                     row = single.row if whole < 0 else words.row
                     at, found = runs(row, single.literal if whole < 0 else words.template, abs(whole)) if whole else windows(words)
                     keep = marked[found.view(np.uint64) >> np.uint64(64 - MARK_BITS)]
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(lo + row[at[keep]])), pa.array(found[keep])], ["doc_id", "window"])
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(lo + row[at[keep]])), pa.array(found[keep])], ["row", "window"])
                 lo = hi
 
-    return docs.mapInArrow(cut, "doc_id long, window long")
+    return docs.mapInArrow(cut, "row long, window long")
 
 
 def aligned(a: Words, b: Words, lo: int, hi: int, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -287,33 +287,47 @@ def compare(document: str, question: str) -> tuple[float, float, int]:
     return best
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, covered, consistent, changed_values) for each document
-    that holds a benchmark item.
+def row_name(docs: DataFrame) -> Column:
+    """A number for the id and text of a row, as ids may be missing or shared by
+    different texts."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
 
-    Documents (doc_id, text) and items (item_id, text) without a text match
-    nothing. Items and documents that repeat are reported once per pair of ids."""
+
+def held_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(row, doc_id, item_id, covered, consistent, changed_values) for each row of
+    ``docs`` that holds a benchmark item, with the row's :func:`row_name`."""
     items = checkpointed(benchmark.select("item_id", "text").filter("text IS NOT NULL"))
     hashed = checkpointed(item_hashes(items).distinct())
     wholes = [r.whole for r in hashed.filter("whole != 0").select("whole").distinct().collect()]
-    docs = docs.select("doc_id", "text").filter("text IS NOT NULL")
+    docs = docs.select(row_name(docs).alias("row"), "doc_id", "text").filter("text IS NOT NULL")
     # Every window of a document is looked up: an edited question may share only one.
-    met = window_hashes(docs, window_marks(hashed), wholes).join(small_side(hashed), "window")
-    pairs = checkpointed(met.select("doc_id", "item_id").distinct())
+    met = window_hashes(docs.select("row", "text"), window_marks(hashed), wholes).join(small_side(hashed), "window")
+    pairs = checkpointed(met.select("row", "item_id").distinct())
 
     @F.udf("struct<covered: double, consistent: double, changed_values: long>", useArrow=True)
     def laid_beside(document: str, question: str) -> tuple[float, float, int]:
         return compare(document, question)
 
-    both = docs.join(small_side(pairs), "doc_id").join(items.withColumnRenamed("text", "_question"), "item_id")
-    found = both.select("doc_id", "item_id", laid_beside("text", "_question").alias("_found")).select("doc_id", "item_id", "_found.*")
-    return found.filter((F.col("covered") >= LEAST_COVERED) & (F.col("consistent") >= LEAST_CONSISTENT)).dropDuplicates(["doc_id", "item_id"])
+    both = docs.join(small_side(pairs), "row").join(items.withColumnRenamed("text", "_question"), "item_id")
+    found = both.select("row", "doc_id", "item_id", laid_beside("text", "_question").alias("_found")).select("row", "doc_id", "item_id", "_found.*")
+    return found.filter((F.col("covered") >= LEAST_COVERED) & (F.col("consistent") >= LEAST_CONSISTENT))
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(doc_id, item_id, covered, consistent, changed_values) for each document
+    that holds a benchmark item.
+
+    Documents (doc_id, text) and items (item_id, text) without a text match
+    nothing. A pair of ids is reported once, with the text that covers most of
+    the item; all documents without an id count as one."""
+    figures = F.max(F.struct("covered", "consistent", "changed_values")).alias("_most")
+    return held_items(docs, benchmark).groupBy("doc_id", "item_id").agg(figures).select("doc_id", "item_id", "_most.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item."""
-    found = checkpointed(contaminated(docs, benchmark).select("doc_id").distinct())
-    return docs.join(small_side(found), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that hold no benchmark item, whatever their ids."""
+    found = checkpointed(held_items(docs, benchmark).select("row").distinct())
+    return docs.join(small_side(found), row_name(docs) == found["row"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

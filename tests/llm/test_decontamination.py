@@ -55,6 +55,14 @@ def test_contaminated_documents(spark):
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_missing_and_shared_ids(spark):
+    benchmark = spark.createDataFrame([(7, QUESTION)], "item_id long, text string")
+    held, clean = f"{prose(1, 40)}. {OTHER}", prose(2, 90)
+    docs = documents(spark, [(None, held), (None, clean), (1, held), (1, clean), (1, clean), (2, None)]).withColumnRenamed("n_chars", "row")
+    assert sorted((r.doc_id or 0, r.text or "") for r in drop_contaminated(docs, benchmark).collect()) == sorted([(0, clean), (1, clean), (1, clean), (2, "")])
+    assert sorted((r.doc_id or 0, r.item_id) for r in contaminated(docs, benchmark).collect()) == [(0, 7), (1, 7)]
+
+
 def test_one_shared_window_is_enough(spark):
     items = {n: prose(500 + n, 15) for n in range(60)}
     texts = {n: " ".join([prose(n, 80), *(w if k != 7 else "edited" for k, w in enumerate(t.split())), prose(n + 60, 80)]) for n, t in items.items()}
