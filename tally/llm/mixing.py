@@ -98,32 +98,44 @@ def pivotal_rounding(items: DataFrame, group: list[str], seed: int = SEED) -> Da
     return reduce(DataFrame.unionByName, decided, last)
 
 
+def row_name(docs: DataFrame) -> Column:
+    """A number that only equal documents share."""
+    return F.xxhash64(docs["doc_id"], docs["source"].isNull(), docs["source"], docs["text"])
+
+
 def mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """(doc_id, source, size, source_size, target, copies) for each document.
+    """(row, doc_id, source, size, source_size, target, copies) for each row of
+    ``docs``, with its :func:`row_name`.
 
     ``copies`` is how often the mixture takes the document: the whole part of
     target / source size, and one more where the rounding gives it. Size is
-    the number of words. Rows with the same doc_id and source are one document
-    with their words together; documents without words are rounded on their
-    own, as they have no mass to pass. Reruns give the same copies."""
-    words = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    words = checkpointed(words.groupBy("doc_id", "source").agg(F.sum("size").alias("size")))
+    the number of words. Repeated rows are numbered and rounded like different
+    ones; documents without words are rounded on their own, as they have no
+    mass to pass. Reruns give the same copies."""
+    words = docs.select(row_name(docs).alias("row"), "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    number = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    words = checkpointed(words.select("*", F.xxhash64("row", number).alias("_id")))
     targets = checkpointed(source_targets(words.groupBy("source").agg(F.sum("size").alias("source_size"))).withColumnRenamed("source", "_source"))
     wanted = words.join(small_side(targets), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     wanted = wanted.withColumn("_copies", F.coalesce(F.try_divide("target", "source_size"), F.lit(1.0)))
     wanted = wanted.withColumns({"_whole": F.floor("_copies"), "part": F.col("_copies") - F.floor("_copies")})
-    items = wanted.filter("size > 0 AND part > 0").select("source", F.col("doc_id").alias("id"), "size", "part")
-    rounded = pivotal_rounding(items, ["source"], seed).select(F.col("source").alias("_source"), "id", F.col("part").alias("_one"))
-    alone = F.when(F.col("size") == 0, (unit_hash(seed, F.col("doc_id")) < F.col("part")).cast("int")).otherwise(0)
-    found = wanted.join(rounded, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("_source")), "left")
-    return found.select("doc_id", "source", "size", "source_size", "target", (F.col("_whole") + F.coalesce("_one", alone)).cast("int").alias("copies"))
+    items = wanted.filter("size > 0 AND part > 0").select("source", F.col("_id").alias("id"), "size", "part")
+    rounded = pivotal_rounding(items, ["source"], seed).select("id", F.col("part").alias("_one"))
+    alone = F.when(F.col("size") == 0, (unit_hash(seed, F.col("_id")) < F.col("part")).cast("int")).otherwise(0)
+    found = wanted.join(rounded, F.col("_id") == F.col("id"), "left")
+    return found.select("row", "doc_id", "source", "size", "source_size", "target", (F.col("_whole") + F.coalesce("_one", alone)).cast("int").alias("copies"))
 
 
 def repeat_documents(docs: DataFrame, mixture: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as ``mixture`` takes it."""
-    copies = mixture.select(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), F.col("copies").alias("_copies")).filter("_copies > 0")
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").eqNullSafe(F.col("_source"))
-    taken = docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    """The rows of ``docs``, each as often as ``mixture`` takes it.
+
+    Equal rows share their copies out evenly."""
+    copies = mixture.groupBy(F.col("row").alias("_row")).agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows")).filter("_copies > 0")
+    # A merge join leaves equal rows together, so numbering them moves no text again.
+    joined = docs.withColumn("_row", row_name(docs)).join(copies.hint("merge"), "_row")
+    place = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    joined = joined.withColumn("_own", F.floor(F.col("_copies") / F.col("_rows")) + (place <= F.col("_copies") % F.col("_rows")).cast("int"))
+    taken = joined.filter("_own > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_own").cast("int"))))
     return taken.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
