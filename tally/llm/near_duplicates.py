@@ -85,18 +85,28 @@ def close_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
+def grouped_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(_simhash, _first, _group) for each fingerprint of ``prints`` (doc_id,
+    _simhash): its smallest doc_id, if any, and its near-duplicate group.
+
+    Fingerprints stand for themselves, as ids may be missing or repeated."""
+    nodes = checkpointed(prints.groupBy("_simhash").agg(F.min("doc_id").alias("_first")))
+    components = connected_components(close_pairs(nodes.select("_simhash", F.col("_simhash").alias("_id")), max_bits))
+    return nodes.join(components, F.col("_simhash") == F.col("node"), "left").select("_simhash", "_first", F.coalesce("component", "_simhash").alias("_group"))
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for each row of ``docs``.
 
     component_id is the smallest doc_id that can be reached over links of
     ``max_bits`` differing bits or fewer. Equal fingerprints are one node, so
     a text with very many copies costs no more than one without. Texts without
-    words have fingerprint zero and are linked like any others. A row without
-    a doc_id takes part only as a copy."""
+    words have fingerprint zero and are linked like any others. Rows without a
+    doc_id link others too; a group of only such rows has no component_id."""
     prints = checkpointed(with_fingerprints(docs.select("doc_id", text), text, shingle_words).drop(text))
-    nodes = checkpointed(prints.groupBy("_simhash").agg(F.min("doc_id").alias("_id")).filter("_id IS NOT NULL"))
-    components = connected_components(close_pairs(nodes, max_bits))
-    labels = checkpointed(nodes.join(components, F.col("_id") == F.col("node"), "left").select("_simhash", F.coalesce("component", "_id").alias("component_id")))
+    groups = checkpointed(grouped_fingerprints(prints, max_bits))
+    firsts = groups.groupBy("_group").agg(F.min("_first").alias("component_id"))
+    labels = checkpointed(groups.join(firsts, "_group").select("_simhash", "component_id"))
     return prints.join(labels, "_simhash", "left").select("doc_id", F.lpad(F.lower(F.hex("_simhash")), 16, "0").alias("fingerprint"), "component_id")
 
 
@@ -106,11 +116,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     their texts."""
     text = F.xxhash64("text")
     prints = checkpointed(with_fingerprints(docs.select("doc_id", "text", text.alias("_text"))).drop("text"))
-    # Fingerprints stand for themselves here, as ids may be missing or repeated.
-    nodes = checkpointed(prints.select("_simhash", F.col("_simhash").alias("_id")).distinct())
-    components = connected_components(close_pairs(nodes))
-    groups = nodes.join(components, F.col("_id") == F.col("node"), "left").select("_simhash", F.coalesce("component", "_id").alias("_group"))
-    rows = checkpointed(prints.join(groups, "_simhash").select("_group", "doc_id", "_text"))
+    rows = checkpointed(prints.join(grouped_fingerprints(prints), "_simhash").select("_group", "doc_id", "_text"))
     ids = rows.groupBy("_group").agg(F.min("doc_id").alias("_kept_id"))
     firsts = rows.join(ids, "_group").filter(F.col("doc_id").eqNullSafe(F.col("_kept_id")))
     kept = firsts.groupBy("_group", "_kept_id").agg(F.min("_text").alias("_kept_text")).drop("_group")

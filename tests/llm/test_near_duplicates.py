@@ -16,6 +16,10 @@ def fingerprint(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def bits(a: str, b: str) -> int:
+    return (fingerprint(a) ^ fingerprint(b)).bit_count()
+
+
 def groups(prints: dict[int, int]) -> dict[int, int]:
     label = {d: d for d in prints}
     while True:
@@ -60,6 +64,18 @@ def test_no_documents(spark):
     assert near_duplicates(documents(spark, {}).limit(0)).count() == 0
 
 
+def test_rows_without_an_id_link_others(spark):
+    words = prose(5, 60).split()
+    chain, last = [" ".join(words)], fingerprint(" ".join(words))
+    for n in range(60):
+        text = " ".join([*words[:n], "other", *words[n + 1 :]])
+        if 1 <= (fingerprint(text) ^ last).bit_count():
+            chain.append(text)
+    far = next((a, b, c) for a in chain for b in chain for c in chain if max(bits(a, b), bits(b, c)) <= 3 < bits(a, c))
+    rows = near_duplicates(documents(spark, [(4, far[0]), (None, far[1]), (6, far[2]), (None, prose(8, 90))])).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in rows if r.component_id) == [(0, 4), (4, 4), (6, 4)]
+
+
 def test_missing_and_repeated_ids_lose_no_text(spark):
     a, b, c, d = (prose(n, 200) for n in range(70, 74))
     rows = [(None, a), (None, a), (None, b), (1, b), (2, c), (2, d), (2, d), (3, c)]
