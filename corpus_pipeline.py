@@ -23,8 +23,8 @@ SHARDS = 8
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out the documents that the quality classifier rejects."""
-    net, seen = quality_classifier.train(docs, table(spark, base_dir, "labels"))
-    judged = quality_classifier.score_quality(docs.withColumnsRenamed({"score": "_score", "predicted": "_predicted"}), net, seen)
+    model = quality_classifier.train(docs, table(spark, base_dir, "labels"))
+    judged = quality_classifier.score_quality(docs.withColumnsRenamed({"score": "_score", "predicted": "_predicted"}), *model)
     return judged.filter("predicted = 1").drop("score", "predicted").withColumnsRenamed({"_score": "score", "_predicted": "predicted"}).select(*docs.columns)
 
 

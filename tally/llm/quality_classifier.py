@@ -18,21 +18,36 @@ from tally.llm.common import class_sample, table
 TEXTS_PER_CLASS = 1000
 
 
-def train(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> tuple[ByteConvNet, list[int]]:
+def score_of_empty(docs: DataFrame, known: DataFrame) -> float:
+    """How likely a text without a single character is good.
+
+    It is the share of good ones among all labelled empty texts, with the share
+    among all labels counted as one text more; 1 without any labels."""
+    share = known.agg(F.avg("quality")).first()[0]
+    if share is None:
+        return 1.0
+    empty = docs.filter("text IS NULL OR text = ''").select("doc_id").join(known, "doc_id")
+    good, rows = empty.agg(F.coalesce(F.sum("quality"), F.lit(0)), F.count(F.lit(1))).first()
+    return (good + share) / (rows + 1)
+
+
+def train(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> tuple[ByteConvNet, list[int], float]:
     """Fit the network on the texts of ``labels`` (doc_id, quality 0 or 1).
 
     It learns from about ``texts_per_class`` documents of each class. Rows
-    without a label or a text are left out. The labels seen are returned too:
-    with fewer than two of them there is nothing to tell apart."""
+    without a label are left out. The labels seen are returned too: with fewer
+    than two of them there is nothing to tell apart. An empty text shows the
+    network nothing, so its score is returned on its own."""
     known = labels.filter("quality IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("quality")).distinct()
     sample = class_sample(known, "quality", "doc_id", texts_per_class)
-    return train_on(docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(sample), "doc_id"), "text", "quality")
+    net, seen = train_on(docs.select("doc_id", "text").filter("text != ''").join(F.broadcast(sample), "doc_id"), "text", "quality")
+    return net, seen, score_of_empty(docs, known)
 
 
-def score_quality(docs: DataFrame, net: ByteConvNet, seen: list[int], text: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, net: ByteConvNet, seen: list[int], of_empty: float, text: str = "text") -> DataFrame:
     """Add ``score``, the probability of good quality, and ``predicted``.
 
-    A null or empty text scores 0. A network that has seen only one label
+    A null or empty text scores ``of_empty``. A network that has seen only one label
     gives that label's value to every other text."""
 
     @F.arrow_udf("double")
@@ -43,7 +58,7 @@ def score_quality(docs: DataFrame, net: ByteConvNet, seen: list[int], text: str
 
     blank = F.coalesce(F.length(text), F.lit(0)) == 0
     scored = docs.drop("score", "predicted").withColumn("_good", good(F.col(text)))
-    scored = scored.withColumn("score", F.when(blank, 0.0).otherwise(F.col("_good"))).drop("_good")
+    scored = scored.withColumn("score", F.when(blank, of_empty).otherwise(F.col("_good"))).drop("_good")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -55,6 +70,6 @@ def training_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quality score of every document."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
-    net, seen = train(docs, training_labels(spark, base_dir))
+    model = train(docs, training_labels(spark, base_dir))
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out")
-    return score_quality(docs, net, seen).select("doc_id", held_out, "score", "predicted")
+    return score_quality(docs, *model).select("doc_id", held_out, "score", "predicted")

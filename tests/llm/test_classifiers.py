@@ -62,6 +62,8 @@ def test_quality_of_odd_texts(spark):
     labels = spark.createDataFrame([(n, n % 2) for n in range(1, 40)] + [(1, 1), (2, None), (99, 0), (50, 0)], "doc_id long, quality int")
     scored = quality_classifier.score_quality(docs.withColumnRenamed("n_chars", "score"), *quality_classifier.train(docs, labels))
     found = {r.doc_id: r for r in scored.collect()}
-    assert found[50].score == found[51].score == 0 and found[50].predicted == 0
+    assert found[50].score == found[51].score < 0.5 and found[50].predicted == 0
     assert all(found[n].predicted == n % 2 for n in range(1, 40))
-    assert quality_classifier.score_quality(docs, *quality_classifier.train(docs, labels.limit(0))).filter("predicted = 1").count() == 40
+    assert quality_classifier.score_quality(docs, *quality_classifier.train(docs, labels.limit(0))).filter("predicted = 1").count() == 42
+    praised = quality_classifier.train(docs, labels.filter("doc_id != 50").union(spark.createDataFrame([(51, 1)], labels.schema)))
+    assert {r.predicted for r in quality_classifier.score_quality(docs, *praised).filter("doc_id IN (50, 51)").collect()} == {1}
