@@ -22,10 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.common import table
-from tally.session import new_run_dir
+from tally.session import checkpointed, new_run_dir
 
 # Shorter payloads are cheaper to repeat than to refer to.
 LEAST_SHARED_BYTES = 100
+# Payload bytes a file should hold, as a reader takes a packed file as one value.
+FILE_BYTES = 256 << 20
 RECORDS_PER_FILE = 10_000
 END = "\r\n\r\n"
 PAGE_URN = "urn:page:"
@@ -39,7 +41,8 @@ def with_originals(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> D
     pages with one payload of ``least_bytes`` or more, the smallest page_id;
     null for that page itself and for all shorter payloads.
 
-    A null html is an empty payload. The digest is counted before the shuffle,
+    A page without an id may refer to others, but none to it. A null html is an
+    empty payload. The digest is counted before the shuffle,
     and the join carries the length as a second key, so that a payload that
     very many pages share is split over tasks."""
     html = F.coalesce("html", F.lit(""))
@@ -48,18 +51,21 @@ def with_originals(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> D
     originals = headers.groupBy("payload_digest").agg(F.min("page_id").alias("_original"), F.first("payload_bytes").alias("payload_bytes"), F.count(F.lit(1)).alias("_pages"))
     shared = originals.filter("_pages > 1").drop("_pages")
     return pages.join(shared, ["payload_digest", "payload_bytes"], "left").withColumn(
-        "refers_to", F.when(F.col("page_id") != F.col("_original"), F.col("_original"))
+        "refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("_original")), F.col("_original"))
     ).drop("_original")
 
 
 def record(page: dict[str, Column]) -> Column:
     """The WARC record of a page as text, without its closing line ends."""
     revisit = page["refers_to"].isNotNull()
+    record_id = F.coalesce(F.concat(F.lit(PAGE_URN), page["page_id"].cast("string")), F.concat(F.lit("urn:uuid:"), F.uuid()))
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     block = F.when(revisit, F.lit(HTTP_HEAD)).otherwise(F.concat(F.lit(HTTP_HEAD), page["html"]))
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
-        F.concat(F.lit(f"WARC-Record-ID: <{PAGE_URN}"), F.coalesce(page["page_id"].cast("string"), F.lit("")), F.lit(">")),
+        F.concat(F.lit("WARC-Record-ID: <"), record_id, F.lit(">")),
+        F.concat(F.lit("WARC-Date: "), now),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace(page["url"], r"\s", "%20")),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), page["payload_digest"]),
         F.when(revisit, F.concat(F.lit(f"WARC-Refers-To: <{PAGE_URN}"), page["refers_to"].cast("string"), F.lit(">"))),
@@ -71,15 +77,19 @@ def record(page: dict[str, Column]) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write ``pages`` (page_id, url, html) as deduplicated, gzipped WARC files."""
+    """Write ``pages`` (page_id, url, html) as deduplicated, gzipped WARC files.
+
+    Records are dated with the time of writing. A repeated row is written again."""
+    mean = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
+    per_file = max(1, min(RECORDS_PER_FILE, int(FILE_BYTES / (mean + 1))))
     pages = with_originals(pages)
     text = record({name: F.col(name) for name in pages.columns})
-    pages.select(text.alias("value")).write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip", lineSep=END)
+    pages.select(text.alias("value")).write.option("maxRecordsPerFile", per_file).text(path, compression="gzip", lineSep=END)
 
 
 def _page_of(record_id: str) -> int | None:
-    number = record_id.strip("<>").removeprefix(PAGE_URN)
-    return int(number) if number else None
+    name = record_id.strip("<>")
+    return int(name.removeprefix(PAGE_URN)) if name.startswith(PAGE_URN) else None
 
 
 def parse_records(archive: io.BufferedIOBase) -> Iterator[dict]:
@@ -148,4 +158,5 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive all pages and list what the archives hold for each of them."""
     path = new_run_dir(spark, "warc")
     write_archives(table(spark, base_dir, "pages"), path)
-    return resolve_revisits(read_archives(spark, path, payloads=False)).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = checkpointed(read_archives(spark, path, payloads=False))
+    return resolve_revisits(records).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

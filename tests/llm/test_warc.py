@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import re
 
 from tally.llm import warc
 
@@ -39,5 +41,30 @@ def test_repeated_rows_stay(spark, tmp_path):
     assert len(rows) == 3
 
 
+def test_pages_without_an_id(spark, tmp_path):
+    rows = archive(spark, tmp_path, [(None, "u", LONG), (5, "u", LONG), (None, "u", LONG * 2), (None, "u", LONG * 2)]).collect()
+    found = sorted((r.page_id or 0, r.record_type, r.refers_to or 0, r.payload_bytes) for r in rows)
+    assert found == [(0, "response", 0, 2 * len(LONG)), (0, "response", 0, 2 * len(LONG)), (0, "revisit", 5, len(LONG)), (5, "response", 0, len(LONG))]
+
+
+def test_every_record_has_the_required_headers(spark, tmp_path):
+    archive(spark, tmp_path, [*PAGES, (None, "u", "x"), (None, "u", "y")])
+    ids = []
+    for file in (tmp_path / "archive").glob("*.gz"):
+        data = gzip.decompress(file.read_bytes())
+        while data:
+            head, _, rest = data.partition(b"\r\n\r\n")
+            version, *lines = head.decode().split("\r\n")
+            fields = dict(line.split(": ", 1) for line in lines)
+            assert version == "WARC/1.1" and fields["WARC-Type"] in ("response", "revisit")
+            assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+            assert (fields["WARC-Type"] == "revisit") == ("WARC-Refers-To" in fields) == ("WARC-Profile" in fields)
+            ids.append(fields["WARC-Record-ID"])
+            size = int(fields["Content-Length"])
+            assert rest[size : size + 4] == b"\r\n\r\n"
+            data = rest[size + 4 :]
+    assert len(set(ids)) == len(ids) == len(PAGES) + 2 and all(re.fullmatch(r"<urn:\w+:\S+>", i) for i in ids)
+
+
 def test_no_pages(spark, tmp_path):
     assert archive(spark, tmp_path, []).count() == 0
