@@ -45,8 +45,8 @@ def cluster_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     return c.select(*CONTEST_KEY, *FEATURES, "division", F.col("party_simple").alias("party"))
 
 
-def standardize(df: DataFrame, features: list[str]) -> DataFrame:
-    """z = (x - mean) / sample sd over all rows; 0 for a constant feature.
+def standard_scores(df: DataFrame, features: list[str]) -> list[Column]:
+    """z = (x - mean) / sample sd over all rows of ``df``; 0 for a constant feature.
 
     The statistics are one global aggregate (partial per task, one row at
     the end); its 2 x features numbers become literals of the projection.
@@ -59,18 +59,19 @@ def standardize(df: DataFrame, features: list[str]) -> DataFrame:
             zs.append(F.lit(0.0).alias(f"z_{f}"))
         else:
             zs.append(((F.col(f) - F.lit(m)) / F.lit(s)).alias(f"z_{f}"))
-    return df.select(*[c for c in df.columns if c not in features], *zs)
+    return zs
 
 
 def standardized_cluster_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The six features of every clustering row, standardised."""
-    return standardize(cluster_training_set(spark, base_dir), FEATURES).select(*CONTEST_KEY, *Z)
+    rows = cluster_training_set(spark, base_dir)
+    return rows.select(*CONTEST_KEY, *standard_scores(rows, FEATURES))
 
 
 def _vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = checkpointed(cluster_training_set(spark, base_dir).select(*CONTEST_KEY, *FEATURES))
-    z = standardize(rows, FEATURES)
-    return VectorAssembler(inputCols=Z, outputCol="features").transform(z).select(*CONTEST_KEY, *Z, "features")
+    rows = checkpointed(cluster_training_set(spark, base_dir).select(*FEATURES))
+    z = rows.select(*standard_scores(rows, FEATURES))
+    return VectorAssembler(inputCols=Z, outputCol="features").transform(z).select("features")
 
 
 def kmeans_cost_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,11 +104,10 @@ def _nearest(centres: list[list[float]]) -> Column:
 
 
 def _means(rows: DataFrame, centres: list[list[float]]) -> list[list[float]]:
-    """The mean of the rows nearest to each centre that has any, as one row of
-    sums, which every task adds up for itself."""
-    near = rows.withColumn("_near", _nearest(centres))
-    found = near.agg(*[F.avg(F.when(F.col("_near") == c, F.col(z))).alias(f"{z}_{c}") for c in range(len(centres)) for z in Z]).first()
-    return [[found[f"{z}_{c}"] for z in Z] for c in range(len(centres)) if found[f"{Z[0]}_{c}"] is not None]
+    """The mean of the rows nearest to each centre that has any. Every task adds
+    up its rows for itself, so one row per centre and task is shuffled."""
+    near = rows.groupBy(_nearest(centres).alias("_near")).agg(*[F.avg(z).alias(z) for z in Z])
+    return [[mean[z] for z in Z] for mean in sorted(near.collect(), key=lambda mean: mean["_near"])]
 
 
 def _starting_centres(rows: DataFrame, k: int) -> list[list[float]]:
@@ -128,11 +128,11 @@ def _starting_centres(rows: DataFrame, k: int) -> list[list[float]]:
     return centres
 
 
-def cluster_rows(rows: DataFrame, k: int = 3) -> DataFrame:
-    """Cluster 0..k-1 of every standardised row (k-means).
+def settled_centres(rows: DataFrame, k: int) -> list[list[float]]:
+    """The centres of k-means over standardised rows.
 
-    Lloyd steps go on until the centres have settled, so every row ends in the
-    cluster of its nearest centre. A step is one aggregate; only the centres
+    Lloyd steps go on until the centres have settled, so every row is nearest to
+    the mean of its own cluster. A step is one aggregate; only the centres
     change between steps. A centre without rows goes."""
     centres, moved = _starting_centres(rows, k), float("inf")
     while moved > SETTLED:
@@ -140,22 +140,39 @@ def cluster_rows(rows: DataFrame, k: int = 3) -> DataFrame:
         gone = len(means) < len(centres)
         moved = float("inf") if gone else max((abs(a - b) for m, c in zip(means, centres) for a, b in zip(m, c)), default=0.0)
         centres = means
-    return checkpointed(rows.select(*CONTEST_KEY, (_nearest(centres) if centres else F.lit(0)).cast("int").alias("cluster")))
+    return centres
 
 
-def kmeans_cluster_labels(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    """The socio-economic cluster of every clustering row."""
-    rows = checkpointed(cluster_training_set(spark, base_dir).select(*CONTEST_KEY, *FEATURES))
-    rows = standardize(rows, FEATURES).cache()
+def _with_cluster(rows: DataFrame, k: int) -> DataFrame:
+    """``rows``, which hold standardised features, with their cluster 0..k-1."""
+    scores = rows.select(*CONTEST_KEY, *Z).cache()
     try:
-        return cluster_rows(rows, k)
+        centres = settled_centres(scores, k)
     finally:
-        rows.unpersist()
+        scores.unpersist()
+    return rows.withColumn("cluster", (_nearest(centres) if centres else F.lit(0)).cast("int"))
+
+
+def cluster_rows(rows: DataFrame, k: int = 3) -> DataFrame:
+    """Cluster 0..k-1 of every standardised row (k-means)."""
+    return _with_cluster(rows, k).select(*CONTEST_KEY, "cluster")
 
 
-def _labelled_rows(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    labels = kmeans_cluster_labels(spark, base_dir, k)
-    return cluster_training_set(spark, base_dir).join(labels, CONTEST_KEY, "inner")
+def _clustered_set(spark: SparkSession, base_dir: str, k: int) -> DataFrame:
+    """The clustering rows with their cluster. They are cleaned once and keep all
+    their columns, so labels need no join back to them."""
+    rows = checkpointed(cluster_training_set(spark, base_dir))
+    return _with_cluster(rows.select("*", *standard_scores(rows, FEATURES)), k)
+
+
+def _labelled_rows(spark: SparkSession, base_dir: str, k: int) -> DataFrame:
+    """The clustered contests; a row without an election is none."""
+    return _clustered_set(spark, base_dir, k).filter(all_present(CONTEST_KEY))
+
+
+def kmeans_cluster_labels(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """The socio-economic cluster of every clustering row."""
+    return _clustered_set(spark, base_dir, k).select(*CONTEST_KEY, "cluster")
 
 
 def cluster_profile(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:

@@ -134,3 +134,11 @@ def test_clusters_do_not_depend_on_partitions(spark, odd_dir):
     same = rows.limit(5).withColumns({z: F.lit(1.0) for z in clusters.Z})
     assert {r.cluster for r in clusters.cluster_rows(same).collect()} == {0}
     assert clusters.cluster_rows(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("job", ["cluster_profile"])
+def test_clustered_contests_are_cleaned_once(spark, small_dir, monkeypatch, job):
+    cleaned, build = [], clusters.cluster_training_set
+    monkeypatch.setattr(clusters, "cluster_training_set", lambda *a: cleaned.append(a) or build(*a))
+    result = getattr(clusters, job)(spark, small_dir).toPandas()
+    assert len(cleaned) == 1
