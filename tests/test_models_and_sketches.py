@@ -136,7 +136,7 @@ def test_clusters_do_not_depend_on_partitions(spark, odd_dir):
     assert clusters.cluster_rows(rows.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("job", ["cluster_profile"])
+@pytest.mark.parametrize("job", ["cluster_profile", "cluster_party_crosstab"])
 def test_clustered_contests_are_cleaned_once(spark, small_dir, monkeypatch, job):
     cleaned, build = [], clusters.cluster_training_set
     monkeypatch.setattr(clusters, "cluster_training_set", lambda *a: cleaned.append(a) or build(*a))
