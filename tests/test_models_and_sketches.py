@@ -136,9 +136,12 @@ def test_clusters_do_not_depend_on_partitions(spark, odd_dir):
     assert clusters.cluster_rows(rows.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("job", ["cluster_profile", "cluster_party_crosstab"])
+@pytest.mark.parametrize("job", ["cluster_profile", "cluster_party_crosstab", "cluster_scatter_points"])
 def test_clustered_contests_are_cleaned_once(spark, small_dir, monkeypatch, job):
     cleaned, build = [], clusters.cluster_training_set
     monkeypatch.setattr(clusters, "cluster_training_set", lambda *a: cleaned.append(a) or build(*a))
     result = getattr(clusters, job)(spark, small_dir).toPandas()
     assert len(cleaned) == 1
+    if job == "cluster_scatter_points":
+        expected = build(spark, small_dir).toPandas().merge(clusters.kmeans_cluster_labels(spark, small_dir).toPandas(), on=CONTEST_KEY)
+        assert sorted(map(tuple, result.to_numpy())) == sorted(map(tuple, expected[list(result.columns)].to_numpy()))
