@@ -75,10 +75,13 @@ def _vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kmeans_cost_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Within-cluster sum of squares for k = 2..8 (seed 42, up to 20 rounds)."""
+    """Within-cluster sum of squares for k = 2..8 (seed 42, up to 20 rounds).
+
+    The block solver takes the same steps as the row solver, but on matrices of
+    many rows, which it does not unpack again in every round."""
     vec = _vectors(spark, base_dir).cache()
     try:
-        fits = {k: (lambda k=k: KMeans(k=k, seed=SEED, maxIter=MAX_ROUNDS, featuresCol="features").fit(vec)) for k in K_RANGE}
+        fits = {k: (lambda k=k: KMeans(k=k, seed=SEED, maxIter=MAX_ROUNDS, featuresCol="features", solver="block").fit(vec)) for k in K_RANGE}
         models = run_concurrently(fits, FIT_PARALLELISM)
         rows = [(k, float(models[k].summary.trainingCost)) for k in K_RANGE]
     finally:

@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from tally.session import checkpointed
@@ -136,6 +137,21 @@ def test_clusters_do_not_depend_on_partitions(spark, odd_dir):
     assert clusters.cluster_rows(rows.limit(0)).count() == 0
 
 
+def test_sweep_fits_on_blocks_of_rows(spark, small_dir, monkeypatch):
+    """They cost the same as row by row."""
+    solvers = []
+
+    def fit(**settings):
+        solvers.append(settings.get("solver"))
+        return KMeans(**settings)
+
+    monkeypatch.setattr(clusters, "KMeans", fit)
+    costs = [r.cost for r in clusters.kmeans_cost_sweep(spark, small_dir).orderBy("k").collect()]
+    assert set(solvers) == {"block"}
+    monkeypatch.setattr(clusters, "KMeans", lambda **settings: KMeans(**{**settings, "solver": "row"}))
+    assert costs == pytest.approx([r.cost for r in clusters.kmeans_cost_sweep(spark, small_dir).orderBy("k").collect()])
+
+
 @pytest.mark.parametrize("job", ["cluster_profile", "cluster_party_crosstab", "cluster_scatter_points"])
 def test_clustered_contests_are_cleaned_once(spark, small_dir, monkeypatch, job):
     cleaned, build = [], clusters.cluster_training_set
