@@ -91,7 +91,8 @@ def kmeans_cost_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _distances(centres: list[list[float]]) -> list[Column]:
     """The squared Euclidean distance of a row from each centre."""
-    return [functools.reduce(lambda a, b: a + b, [(F.col(z) - F.lit(c[i])) ** 2 for i, z in enumerate(Z)]) for c in centres]
+    away = [[F.col(z) - F.lit(c[i]) for i, z in enumerate(Z)] for c in centres]
+    return [functools.reduce(lambda a, b: a + b, [d * d for d in from_one]) for from_one in away]
 
 
 def _nearest(centres: list[list[float]]) -> Column:

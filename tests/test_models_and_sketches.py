@@ -152,6 +152,12 @@ def test_sweep_fits_on_blocks_of_rows(spark, small_dir, monkeypatch):
     assert costs == pytest.approx([r.cost for r in clusters.kmeans_cost_sweep(spark, small_dir).orderBy("k").collect()])
 
 
+def test_distances_take_no_powers(spark, small_dir, capsys):
+    """A power takes many times as long as a product."""
+    clusters.kmeans_cluster_labels(spark, small_dir).explain()
+    assert "POWER" not in capsys.readouterr().out.upper()
+
+
 @pytest.mark.parametrize("job", ["cluster_profile", "cluster_party_crosstab", "cluster_scatter_points"])
 def test_clustered_contests_are_cleaned_once(spark, small_dir, monkeypatch, job):
     cleaned, build = [], clusters.cluster_training_set
