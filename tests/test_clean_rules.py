@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from tally.plans import contests
+from tally.functions.numeric import NUMBER_PATTERN
+from tally.plans import clusters, contests
 from tally.sources.tables import CONTEST_RESULTS_SCHEMA
 from tests.builders import T0, banner_and_header, line, write_tables
 
@@ -79,3 +80,9 @@ def test_missing_input_column_fails(spark, tmp_path):
 def test_overview_counts(spark, base):
     row = contests.election_overview(spark, base).collect()[0]
     assert (row["contests"], row["held"], row["postponed"], row["corrected"]) == (7, 4, 2, 3)
+
+
+def test_filters_do_not_parse_numbers_again(spark, base, capsys):
+    """Eight published numbers go into the clustering set, each parsed in one place."""
+    clusters.cluster_training_set(spark, base).explain()
+    assert capsys.readouterr().out.count(NUMBER_PATTERN) == 8
