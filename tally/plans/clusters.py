@@ -11,6 +11,7 @@ the only values brought to the driver.
 from __future__ import annotations
 
 import functools
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -33,6 +34,10 @@ MAX_ROUNDS = 20
 K_RANGE = range(2, 9)
 # Centres that move less than this have settled.
 SETTLED = 1e-9
+# From steps shorter than this on, most rows are far from changing their cluster.
+SHORT_STEP = 0.02
+# Centres are expected to go on for so many times the length of the last step.
+AHEAD = 16
 # Independent k-means fits submitted at once (each fit is a series of small
 # jobs that leave most of the cluster idle).
 FIT_PARALLELISM = 4
@@ -107,11 +112,20 @@ def _nearest(centres: list[list[float]]) -> Column:
     return best
 
 
-def _means(rows: DataFrame, centres: list[list[float]]) -> list[list[float]]:
-    """The mean of the rows nearest to each centre that has any. Every task adds
-    up its rows for itself, so one row per centre and task is shuffled."""
-    near = rows.groupBy(_nearest(centres).alias("_near")).agg(*[F.avg(z).alias(z) for z in Z])
-    return [[mean[z] for z in Z] for mean in sorted(near.collect(), key=lambda mean: mean["_near"])]
+def _sums(rows: DataFrame, centres: list[list[float]]) -> dict[int, list[float]]:
+    """How many rows are nearest to each centre that has any, and the sums of their
+    features. Every task adds up its rows for itself, so one row per centre and task
+    is shuffled."""
+    near = rows.groupBy(_nearest(centres).alias("_near")).agg(F.count(F.lit(1)), *[F.sum(z) for z in Z])
+    return {centre: sums for centre, *sums in near.collect()}
+
+
+def _undecided(centres: list[list[float]], reach: float) -> Column:
+    """Whether a row could get nearer to another centre before any centre has moved
+    farther than ``reach``: its own may go that far away and the other come as close."""
+    away = [F.sqrt(d) for d in _distances(centres)]
+    limit = F.least(*away, F.lit(float("inf"))) + F.lit(2 * reach + SETTLED)
+    return functools.reduce(lambda a, b: a + b, [(d <= limit).cast("int") for d in away]) > 1
 
 
 def _starting_centres(rows: DataFrame, k: int) -> list[list[float]]:
@@ -137,13 +151,34 @@ def settled_centres(rows: DataFrame, k: int) -> list[list[float]]:
 
     Lloyd steps go on until the centres have settled, so every row is nearest to
     the mean of its own cluster. A step is one aggregate; only the centres
-    change between steps. A centre without rows goes."""
+    change between steps. A centre without rows goes.
+
+    The more rows there are, the more steps it takes, most of them short. Once they
+    are, rows that keep their centre however it moves within ``reach`` are added up
+    once, and steps read only the others. The centres are those of steps over all rows."""
     centres, moved = _starting_centres(rows, k), float("inf")
-    while moved > SETTLED:
-        means = _means(rows, centres) if centres else []
-        gone = len(means) < len(centres)
-        moved = float("inf") if gone else max((abs(a - b) for m, c in zip(means, centres) for a, b in zip(m, c)), default=0.0)
-        centres = means
+    origin, reach, decided, open_rows = centres, 0.0, {}, rows
+    try:
+        while moved > SETTLED:
+            if open_rows is not rows:
+                strayed = len(centres) < len(origin) or max(map(math.dist, centres, origin)) > reach
+                if strayed or reach > max(SHORT_STEP, 10 * AHEAD * moved):
+                    open_rows.unpersist()
+                    decided, open_rows = {}, rows
+            if open_rows is rows and moved < SHORT_STEP:
+                origin, reach = centres, AHEAD * moved
+                undecided = _undecided(origin, reach)
+                decided = _sums(rows.filter(~undecided), origin)
+                open_rows = rows.filter(undecided).cache()
+            parts = [decided, _sums(open_rows, centres) if centres else {}]
+            totals = [[sum(t) for t in zip(*[p[c] for p in parts if c in p])] for c in sorted({*parts[0], *parts[1]})]
+            means = [[total / n for total in sums] for n, *sums in totals]
+            gone = len(means) < len(centres)
+            moved = float("inf") if gone else max((abs(a - b) for m, c in zip(means, centres) for a, b in zip(m, c)), default=0.0)
+            centres = means
+    finally:
+        if open_rows is not rows:
+            open_rows.unpersist()
     return centres
 
 

@@ -137,6 +137,21 @@ def test_clusters_do_not_depend_on_partitions(spark, odd_dir):
     assert clusters.cluster_rows(rows.limit(0)).count() == 0
 
 
+def test_late_steps_read_only_rows_that_could_change_cluster(spark, monkeypatch):
+    """Evenly spread rows, made up for the test, take many short steps."""
+    draws = np.random.default_rng(3).uniform(-1.7, 1.7, (20_000, 6))
+    rows = checkpointed(spark.createDataFrame([(1, i, *map(float, d)) for i, d in enumerate(draws)], CONTEST_KEY + clusters.Z))
+    expected, steps, moved = np.array(clusters._starting_centres(rows, 3)), 0, 1.0
+    while moved > clusters.SETTLED:
+        nearest = ((draws[:, None, :] - expected) ** 2).sum(axis=2).argmin(axis=1)
+        means = np.array([draws[nearest == c].mean(axis=0) for c in range(3)])
+        expected, steps, moved = means, steps + 1, np.abs(means - expected).max()
+    read, add_up = [], clusters._sums
+    monkeypatch.setattr(clusters, "_sums", lambda r, c: read.append(r.count()) or add_up(r, c))
+    assert np.allclose(clusters.settled_centres(rows, 3), expected, atol=1e-9)
+    assert steps > 30 and read[-1] < 2_000 and sum(read) < steps * 20_000
+
+
 def test_sweep_fits_on_blocks_of_rows(spark, small_dir, monkeypatch):
     """They cost the same as row by row."""
     solvers = []
