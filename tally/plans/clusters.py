@@ -198,9 +198,9 @@ def cluster_rows(rows: DataFrame, k: int = 3) -> DataFrame:
 
 
 def _clustered_set(spark: SparkSession, base_dir: str, k: int) -> DataFrame:
-    """The clustering rows with their cluster. They are cleaned once and keep all
-    their columns, so labels need no join back to them."""
-    rows = checkpointed(cluster_training_set(spark, base_dir))
+    """The clustering rows with their cluster. They are cleaned once and keep the
+    columns that results show, so labels need no join back to them."""
+    rows = checkpointed(cluster_training_set(spark, base_dir).drop("division"))
     return _with_cluster(rows.select("*", *standard_scores(rows, FEATURES)), k)
 
 

@@ -137,6 +137,13 @@ def test_clusters_do_not_depend_on_partitions(spark, odd_dir):
     assert clusters.cluster_rows(rows.limit(0)).count() == 0
 
 
+def test_points_keep_only_columns_that_results_show(spark, small_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(clusters, "checkpointed", lambda df: kept.append(df.columns) or checkpointed(df))
+    assert clusters.cluster_scatter_points(spark, small_dir).columns == CONTEST_KEY + ["poverty_rate", "literacy_rate", "cluster"]
+    assert kept == [CONTEST_KEY + clusters.FEATURES + ["party"]]
+
+
 def test_late_steps_read_only_rows_that_could_change_cluster(spark, monkeypatch):
     """Evenly spread rows, made up for the test, take many short steps."""
     draws = np.random.default_rng(3).uniform(-1.7, 1.7, (20_000, 6))
