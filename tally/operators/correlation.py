election_report: rank all Spearman features after one shuffle

Symptom: the Spearman table of election_report wrote 452 MB of the report's 744 MB of shuffle data.
Evidence: distinct values were shuffled three times to be ranked, then every contest once for each of seven features to get its rank back.
Fix: contests are shuffled by election once and ranked there by window functions. Elections of more than 100,000 contests keep the old way, which spreads one election over many tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2658 -> 1707 s, shuffle 7.97 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.47 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 678 -> 755 MB; at 6 GB of input CPU 11686 -> 6430 s, shuffle 53.73 -> 22.90 GB, spill 0.00 -> 0.00 GB, read 17.47 -> 17.47 GB, longest task 35 -> 38 s, peak JVM execution memory of a task 1512 -> 1947 MB; with hot keys, at 1 GB of input CPU 2295 -> 1971 s, shuffle 6.84 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.20 GB, longest task 21 -> 37 s, peak JVM execution memory of a task 628 -> 739 MB.

@@ -4,10 +4,12 @@ Pearson matrices come from one grouped aggregate of plain sums (combined
 map-side, inside generated code), then the one wide row per group is
 unpivoted into a long (x, y, r) table.
 
-Spearman needs average ranks within each group. ``average_ranks`` computes
-them without sorting a whole group in one task: values are counted first,
-then range-partitioned by (group, value) so a large group spans many tasks,
-and the ranks before each partition are added back as offsets.
+Spearman needs average ranks within each group. ``average_ranks`` sorts each
+group where its rows lie together, so all features are ranked after one shuffle.
+Groups of more than ``LARGE_GROUP`` rows are too much for one task.
+``spread_ranks`` counts their values first and range-partitions the counts by
+(group, value), so that a group spans many tasks; the ranks before each partition
+are added back as offsets.
 """
 
 from __future__ import annotations
@@ -23,12 +25,15 @@ from pyspark.sql import functions as F
 
 from tally.functions.numeric import finite_or_null
 from tally.functions.stats import t_pvalue
-from tally.operators.dimension import measured_side
+from tally.operators.dimension import measured_side, small_side
 from tally.session import checkpointed
 
 # Features whose correlation matrix has a smaller eigenvalue depend on each other.
 LEAST_EIGENVALUE = 1e-10
 
+# Rows of a group that one task may sort to rank them.
+LARGE_GROUP = 100_000
+
 
 def _r(x: Column) -> Column:
     """NaN (0/0 for a constant column) -> null, and clamp rounding overshoot."""
@@ -76,7 +81,17 @@ def corr_matrix_long(df: DataFrame, group: list[str], features: list[str]) -> Da
     return sums.select(*group, F.inline(F.array(*cells)))
 
 
-def average_ranks(long_df: DataFrame, group: list[str], value: str, rank_name: str = "rank") -> DataFrame:
+def average_ranks(df: DataFrame, group: list[str], value: str, rank_name: str = "rank") -> DataFrame:
+    """Add the average (tie-aware) rank of ``value`` within ``group``: the mean
+    of the first and the last place that rows with this value take.
+
+    One task sorts a whole group; for groups without a bound see
+    :func:`spread_ranks`."""
+    upto = Window.partitionBy(*group).orderBy(value)
+    return df.withColumn(rank_name, (F.rank().over(upto) + F.count(F.lit(1)).over(upto)) / 2.0)
+
+
+def spread_ranks(long_df: DataFrame, group: list[str], value: str, rank_name: str = "rank") -> DataFrame:
     """Average (tie-aware) rank of each distinct ``value`` within ``group``.
 
     Returns one row per (group, value) with its rank: ranks before it, plus
@@ -102,27 +117,47 @@ def average_ranks(long_df: DataFrame, group: list[str], value: str, rank_name: s
     )
 
 
-def spearman_matrix_long(df: DataFrame, group: list[str], features: list[str]) -> DataFrame:
-    """Spearman rank correlation for every ordered pair of features per group.
+def _ranked(df: DataFrame, group: list[str], features: list[str]) -> DataFrame:
+    """``df`` with its features replaced by their ranks, in one shuffle.
 
-    Rows with all features non-null count; each feature is replaced by its
-    average rank within the group and the Pearson matrix of the ranks is
-    returned (same shape and null rules as :func:`corr_matrix_long`).
-    """
-    # The complete rows feed both the rank computation and the join back to
-    # the rows, so they are checkpointed once (to the shared checkpoint
-    # folder): the upstream plan runs once, and a lost executor recomputes
-    # from the checkpoint, not from the raw input.
-    complete = checkpointed(df.filter(all_present(features)).select(*group, *features))
+    Rows go back to their order in ``df``: sums of doubles, and so the last digits
+    of r, would otherwise follow the order of the last feature."""
+    df = df.withColumn("_place", F.monotonically_increasing_id())
+    for f in features:
+        df = average_ranks(df, group, f, f"_rank_{f}")
+    return df.sortWithinPartitions("_place").select(*group, *[F.col(f"_rank_{f}").alias(f) for f in features])
+
+
+def _spread_ranked(df: DataFrame, group: list[str], features: list[str]) -> DataFrame:
+    """As :func:`_ranked`, for groups of any size."""
     values = F.array(*[F.struct(F.lit(f).alias("_f"), F.col(f).cast("double").alias("_v")) for f in features])
-    ranks = checkpointed(average_ranks(complete.select(*group, F.inline(values)), group + ["_f"], "_v", "_rank"))
+    ranks = checkpointed(spread_ranks(df.select(*group, F.inline(values)), group + ["_f"], "_v", "_rank"))
     # One join per feature keeps a row whole; ranks of few values are broadcast.
-    ranked = complete
     for f in features:
         of_one = ranks.filter(F.col("_f") == f).select(*[F.col(g).alias(f"_g_{g}") for g in group], "_v", F.col("_rank").alias(f"_rank_{f}"))
         same = [F.col(g) == F.col(f"_g_{g}") for g in group]
-        ranked = ranked.join(measured_side(of_one), [*same, F.col(f).cast("double") == F.col("_v")]).drop("_v", *[f"_g_{g}" for g in group])
-    return corr_matrix_long(ranked.select(*group, *[F.col(f"_rank_{f}").alias(f) for f in features]), group, features)
+        df = df.join(measured_side(of_one), [*same, F.col(f).cast("double") == F.col("_v")]).drop("_v", *[f"_g_{g}" for g in group])
+    return df.select(*group, *[F.col(f"_rank_{f}").alias(f) for f in features])
+
+
+def spearman_matrix_long(df: DataFrame, group: list[str], features: list[str]) -> DataFrame:
+    """Spearman rank correlation for every ordered pair of features per group.
+
+    Rows with all features and a group count; each feature is replaced by its
+    average rank within the group and the Pearson matrix of the ranks is
+    returned (same shape and null rules as :func:`corr_matrix_long`).
+    """
+    # The complete rows are read to find large groups and again to be ranked, so
+    # they are checkpointed once (to the shared checkpoint folder): the upstream
+    # plan runs once, and a lost executor recomputes from the checkpoint, not
+    # from the raw input.
+    complete = checkpointed(df.filter(all_present([*group, *features])).select(*group, *features))
+    large = complete.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > LARGE_GROUP).select(*group)
+    if large.isEmpty():
+        return corr_matrix_long(_ranked(complete, group, features), group, features)
+    large = small_side(large)
+    usual, crowded = complete.join(large, group, "left_anti"), complete.join(large, group, "left_semi")
+    return corr_matrix_long(_ranked(usual, group, features), group, features).union(corr_matrix_long(_spread_ranked(crowded, group, features), group, features))
 
 
 def point_biserial(df: DataFrame, group: list[str], feature: str, flags: dict[str, Column], label: str = "party") -> DataFrame:

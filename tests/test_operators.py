@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from tally.operators.correlation import average_ranks
+from tally.operators import correlation
+from tally.operators.correlation import average_ranks, spearman_matrix_long, spread_ranks
 from tally.operators.dimension import lookup
 from tally.operators.ranking import global_position
 from tally.operators.upsert import VersionedTable
@@ -29,6 +30,27 @@ def test_average_ranks_with_ties(spark):
     df = spark.createDataFrame(vals, "g string, v double").repartition(3)
     got = {(r["g"], r["v"]): r["rank"] for r in average_ranks(df, ["g"], "v").collect()}
     assert got == {("a", 1.0): 1.0, ("a", 2.0): 2.0, ("a", 3.0): 3.5, ("b", 5.0): 2.0}
+    assert {(r["g"], r["v"]): r["rank"] for r in spread_ranks(df, ["g"], "v").collect()} == got
+
+
+def test_spearman_moves_usual_groups_once_and_spreads_large_ones(spark, monkeypatch):
+    rows = [(g, float(i % 5), float(i * 7 % 11), None if i == 3 else float(i % 2)) for g in (1, 2, None) for i in range(30 * (g or 1))]
+    df = spark.createDataFrame(rows, "g int, a double, b double, c double").repartition(3)
+    cells = lambda matrix: {(r["g"], r["feature_x"], r["feature_y"]): (r["n"], r["r"]) for r in matrix.collect()}
+    usual = spearman_matrix_long(df, ["g"], ["a", "b", "c"])
+    want = cells(usual)
+    assert usual._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+    # Rows without a group are in no matrix, nor are rows that lack a feature.
+    assert len(want) == 18 and {(g, n) for (g, *_), (n, _) in want.items()} == {(1, 29), (2, 59)}
+    frame = df.dropna().toPandas()
+    for g in (1, 2):
+        r = frame[frame.g == g][["a", "b", "c"]].corr("spearman")
+        assert all(want[g, x, y][1] == pytest.approx(r.loc[x, y]) for x in "abc" for y in "abc")
+    for most in (10, 40):  # both groups are large, and one of them
+        monkeypatch.setattr(correlation, "LARGE_GROUP", most)
+        spread = cells(spearman_matrix_long(df, ["g"], ["a", "b", "c"]))
+        assert {k: n for k, (n, _) in spread.items()} == {k: n for k, (n, _) in want.items()}
+        assert all(spread[k][1] == pytest.approx(r) for k, (_, r) in want.items())
 
 
 SCHEMA = StructType(
