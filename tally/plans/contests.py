election_report: parse result lines before the contest shuffle

Symptom: writing the clean contests shuffled 195 MB, the most in election_report besides the Spearman table.
Evidence: the lines were moved as published, each number as text, and parsed after the latest line of a contest was found.
Fix: texts and numbers are parsed before that shuffle and shares derived after it. clean_contest_results uses the same code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2658 -> 1707 s, shuffle 7.97 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.47 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 678 -> 755 MB; at 6 GB of input CPU 11686 -> 6430 s, shuffle 53.73 -> 22.90 GB, spill 0.00 -> 0.00 GB, read 17.47 -> 17.47 GB, longest task 35 -> 38 s, peak JVM execution memory of a task 1512 -> 1947 MB; with hot keys, at 1 GB of input CPU 2295 -> 1971 s, shuffle 6.84 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.20 GB, longest task 21 -> 37 s, peak JVM execution memory of a task 628 -> 739 MB.

@@ -116,17 +116,21 @@ def line_status(winner_candidate: Column, winner_party: Column) -> Column:
     )
 
 
-def typed(lines: DataFrame) -> DataFrame:
-    """Parse text and number columns and derive votes cast and shares."""
+def parsed(lines: DataFrame) -> DataFrame:
+    """Clean the text columns, parse the number columns and add ``status``."""
     keep = [c for c in lines.columns if c not in NUMBER_COLUMNS + TEXT_COLUMNS]
     # As with numbers, a text is stripped once if what follows is a step of its own.
     out = parse_numbers(lines.withColumns({c: strip_ws(c) for c in TEXT_COLUMNS}), NUMBER_COLUMNS)
     out = out.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in TEXT_COLUMNS})
     status = line_status(F.col("winner_candidate"), F.col("winner_party")).alias("status")
-    out = out.select(*keep, status, *TEXT_COLUMNS, *NUMBER_COLUMNS)
+    return out.select(*keep, status, *TEXT_COLUMNS, *NUMBER_COLUMNS)
+
+
+def with_shares(lines: DataFrame) -> DataFrame:
+    """Add votes cast and shares to parsed lines."""
     cast_votes = F.col("winner_votes") + F.col("runner_votes")
     total = F.col("total_voters")
-    return out.withColumn("cast_votes", cast_votes).select(
+    return lines.withColumn("cast_votes", cast_votes).select(
         "*",
         pct(F.col("cast_votes"), total, 2).alias("turnout_pct"),
         pct(F.col("male_voters"), total, 2).alias("male_pct"),
@@ -136,6 +140,11 @@ def typed(lines: DataFrame) -> DataFrame:
     )
 
 
+def typed(lines: DataFrame) -> DataFrame:
+    """Parse text and number columns and derive votes cast and shares."""
+    return with_shares(parsed(lines))
+
+
 def counted_contests(raw: DataFrame) -> DataFrame:
     """One typed row per contest (its counted line), with ``status`` and
     ``_versions`` (number of distinct lines of the contest).
@@ -240,11 +249,13 @@ def write_clean_tables(
     between, so the raw scan and the contest shuffle run once; a lost executor
     only means its blocks are recomputed from the lineage.
     """
-    versions = contest_versions(raw)
+    # Parsed values take less room in the contest shuffle than their texts; shares
+    # are derived after it, as all columns of the table would take more.
+    versions = contest_versions(parsed(raw))
     if rejects_name:
         versions.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clean = typed(latest_only(versions))
+        clean = with_shares(latest_only(versions))
         clean = add_position(add_party_simple(held(clean), parties), divisions).select(*CLEAN_COLUMNS)
         paths = {"clean_contests": f"{out_dir}/{clean_name}"}
         clean.write.parquet(paths["clean_contests"])

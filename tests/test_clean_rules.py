@@ -69,6 +69,18 @@ def test_reject_reasons(spark, base):
     assert rejects == {10: "superseded", 33: "postponed", 12: "postponed", 13: "no_party", 15: "superseded", 17: "superseded"}
 
 
+def test_lines_are_parsed_before_the_contest_shuffle(spark, base, tmp_path, monkeypatch):
+    shuffled, versions = [], contests.contest_versions
+    monkeypatch.setattr(contests, "contest_versions", lambda lines: shuffled.append(dict(lines.dtypes)) or versions(lines))
+    lookups = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("divisions", "parties"))
+    paths = contests.write_clean_tables(contests.raw_contests(spark, base), *lookups, str(tmp_path))
+    assert {shuffled[0][c] for c in contests.NUMBER_COLUMNS} == {"double"} and "turnout_pct" not in shuffled[0]
+    # The reject table is made from the parsed lines as well.
+    monkeypatch.undo()
+    written = spark.read.parquet(paths["contest_rejects"])
+    assert sorted(written.collect()) == sorted(contests.contest_reject_lines(spark, base).collect())
+
+
 def test_missing_input_column_fails(spark, tmp_path):
     path = str(tmp_path)
     df = spark.createDataFrame([line(1, "1")], CONTEST_RESULTS_SCHEMA).drop("margin")
