@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tally.llm.repeated_passages import LENGTH, document_repeats, without_repeats
+from tally.llm.repeated_passages import LENGTH, _Steps, document_repeats, without_repeats
 from tests.llm.helpers import documents, prose
 
 
@@ -56,6 +56,17 @@ def test_missing_and_repeated_ids(spark):
     assert without_repeats(docs.limit(0)).count() == 0
 
 
+def test_texts_are_cut_up_twice_and_moved_without_a_copy(spark, monkeypatch):
+    plans, keep = [], _Steps.keep
+    plan = lambda rows: rows._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(_Steps, "keep", lambda steps, rows: plans.append(plan(rows)) or keep(steps, rows))
+    found = without_repeats(documents(spark, {1: prose(1, 60), 2: prose(1, 60) + " end"}))
+    # Once for the samples of all texts, once for the blocks at the edges of repeats.
+    assert sum(p.count("MapInArrow") for p in plans) == 2
+    above, below = plan(found).split("Join LeftOuter")
+    assert "as binary" in above and "as binary" not in below
+
+
 def test_report(spark, tmp_path):
     passage = prose(3, 60)
     documents(spark, {2: passage, 1: passage + " end", 3: None}).write.parquet(f"{tmp_path}/documents.parquet")
