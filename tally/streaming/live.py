@@ -5,8 +5,7 @@ stream with the fixed all-text schema and adds every micro-batch to a table of
 versions (see ``tally.operators.upsert``):
 
   contest feed     the contests table of ``tally.plans.merge``
-  seat feed        the contests table and, after every batch, the seat tally of
-                   the elections that the batch reports
+  seat feed        the contests table and, after every batch, the seat tally
   progress feed    election, contest and time of every data line
   referendum feed  the clean referendum rows; the totals are summed from them
 
@@ -109,13 +108,15 @@ def seat_tally_dir(out_dir: str) -> str:
     return f"{out_dir}/seat_tally"
 
 
-def update_seat_tally(elections: DataFrame, out_dir: str) -> None:
-    """Count the seats of ``elections`` (election_id) anew and write the parties
-    whose number changed. A party that lost all its seats keeps a row with 0."""
-    spark = elections.sparkSession
-    held = read_contest_table(spark, contests_dir(out_dir)).filter(F.col("status") == "held")
-    now = held.join(elections, "election_id", "left_semi").groupBy("election_id", "winner_party").agg(F.count(F.lit(1)).alias("_seats"))
-    before = SEAT_TALLY.read(spark, seat_tally_dir(out_dir)).join(elections, "election_id", "left_semi")
+def update_seat_tally(spark: SparkSession, out_dir: str) -> None:
+    """Count the seats of the contests table anew and write the parties whose
+    number changed. A party that lost all its seats keeps a row with 0.
+
+    The count needs no list of the elections in a batch, for which its lines would
+    be read once more: the table is read as a whole in any case."""
+    held = read_contest_table(spark, contests_dir(out_dir)).filter((F.col("status") == "held") & F.col("election_id").isNotNull())
+    now = held.groupBy("election_id", "winner_party").agg(F.count(F.lit(1)).alias("_seats"))
+    before = SEAT_TALLY.read(spark, seat_tally_dir(out_dir))
     both = now.join(before, ["election_id", "winner_party"], "full_outer").withColumn("_seats", F.coalesce("_seats", F.lit(0)))
     changed = both.filter(~F.col("_seats").eqNullSafe(F.col("seats")))
     version = F.coalesce("version", F.lit(0)) + 1
@@ -135,7 +136,7 @@ def start_seat_feed(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         merge_lines(contests_dir(out_dir), batch, divisions, parties)
-        update_seat_tally(batch.select("election_id").distinct(), out_dir)
+        update_seat_tally(batch.sparkSession, out_dir)
 
     return _start(lines, apply_batch, checkpoint_dir, "seat_feed", trigger)
 
